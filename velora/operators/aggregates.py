@@ -149,6 +149,7 @@ def reconcile(published: DataFrame, silver: DataFrame) -> DataFrame:
 def resolve_gold(published: DataFrame | None, silver: DataFrame | None, schema) -> DataFrame:
     """The aggregate a dashboard shows: the published one if it has rows, else
     one computed from cleaned sales; an empty typed table when both are empty.
+    A missing input (None) counts as empty.
 
     Deciding needs one short action (``isEmpty`` stops at the first row).
     """
@@ -156,7 +157,6 @@ def resolve_gold(published: DataFrame | None, silver: DataFrame | None, schema)
         return published.select(*[f.name for f in schema.fields])
     if silver is not None:
         return model_metrics(silver)
-    spark = (published if published is not None else silver)
-    if spark is None:
-        raise ValueError("pass a SparkSession-bound DataFrame for at least one input")
-    return spark.sparkSession.createDataFrame([], schema)
+    if published is None:
+        raise ValueError("at least one input must be a DataFrame")
+    return published.sparkSession.createDataFrame([], schema)

@@ -153,10 +153,10 @@ def funnel_by_batch(events: DataFrame) -> DataFrame:
     ranked = passing_rows(events).withColumn("price_number", F.col("price"))
     kept = first_per_key(ranked, ["vin_number"], keep_order(True, "price_number"))
     kept_per_batch = kept.groupBy("batch_id").agg(F.count(F.lit(1)).alias("final_count"))
-    joined = per_batch.join(kept_per_batch, on=per_batch.batch_id.eqNullSafe(kept_per_batch.batch_id), how="left")
-    final = F.coalesce(kept_per_batch.final_count, F.lit(0))
+    joined = per_batch.join(kept_per_batch, on="batch_id", how="left")
+    final = F.coalesce(F.col("final_count"), F.lit(0))
     return joined.select(
-        per_batch.batch_id,
+        "batch_id",
         "input_count",
         "removed_by_price",
         "removed_by_required_fields",

@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from velora.functions.rules import EVENT_FIELDS, required_fields_present, valid_price
+from velora.functions.rules import EVENT_FIELDS, aggregatable, required_fields_present, valid_price
 from velora.operators.aggregates import model_metrics
 from velora.operators.cleaning import clean_events, rule_failed
 from velora.schemas import GOLD, SILVER
@@ -103,11 +103,7 @@ def write_gold(silver: DataFrame, gold_root: str) -> dict:
     observed = silver.observe(
         guard,
         F.count(F.lit(1)).alias("silver_rows"),
-        F.count_if(~F.coalesce(
-            F.col("model_name").isNotNull() & (F.trim("model_name") != "")
-            & F.col("price").isNotNull() & F.col("sale_id").isNotNull(),
-            F.lit(False),
-        )).alias("removed_before_aggregation"),
+        F.count_if(~aggregatable()).alias("removed_before_aggregation"),
     )
     gold = model_metrics(observed).select(*[f.name for f in GOLD.fields])
     commit = write_layer(gold, gold_root)

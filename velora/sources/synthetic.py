@@ -1,0 +1,76 @@
+"""A distributed generator of sale events for load tests and demos.
+
+Each value is derived from an MD5 digest of ``seed:row id:field``, so the same
+parameters give the same rows whatever the number of partitions or executors,
+and the rows are produced in parallel by ``spark.range`` without any driver
+loop. A share of rows (``bad_rate``) gets a zero price, the defect the cleaning
+rules must remove; vehicle ids come from a bounded key space so repeats occur.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Default model names; the one flagged electric is listed separately.
+DEFAULT_MODELS = ("Kestrel", "Kestrel GTS", "Meridian", "Vantor", "Orvik", "Halden Sport", "Tessera EV")
+DEFAULT_ELECTRIC = "Tessera EV"
+DEFAULT_COUNTRIES = ("Germany", "France", "United States", "China", "United Kingdom", "Italy")
+
+
+def _draw(seed: int, field: str, modulus: int) -> Column:
+    """A uniform integer in [0, modulus) from the digest of seed, row id and field."""
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string"), F.lit(field)))
+    return F.pmod(F.conv(F.substring(digest, 1, 15), 16, 10).cast("long"), F.lit(modulus))
+
+
+def _pick(values: tuple[str, ...], index: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (index + 1).cast("int"))
+
+
+def synthetic_sales(
+    spark: SparkSession,
+    n: int,
+    seed: int = 42,
+    as_of: dt.datetime = dt.datetime(2026, 6, 30, 12, 0, 0),
+    bad_rate: float = 0.05,
+    key_space: int = 90_000,
+    days_back: int = 30,
+    models: tuple[str, ...] = DEFAULT_MODELS,
+    electric_model: str = DEFAULT_ELECTRIC,
+    countries: tuple[str, ...] = DEFAULT_COUNTRIES,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``n`` raw sale events with the landed-event text columns.
+
+    Price is a whole number in 70,000..250,000 (or ``0`` for about ``bad_rate``
+    of rows), the sale time lies up to ``days_back`` days before ``as_of``, and
+    ``is_electric`` is true exactly for ``electric_model``.
+    """
+    ids = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
+    model = _pick(models, _draw(seed, "model", len(models)))
+    bad = _draw(seed, "bad", 1_000_000) < F.lit(int(bad_rate * 1_000_000))
+    price = F.when(bad, F.lit(0)).otherwise(F.lit(70_000) + _draw(seed, "price", 180_001))
+    seconds_back = _draw(seed, "age", days_back * 86_400 + 1)
+    sale_time = F.lit(as_of) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds_back.cast("decimal(18,6)"))
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string"), F.lit("uuid")))
+    sale_id = F.concat_ws(
+        "-",
+        F.substring(digest, 1, 8),
+        F.substring(digest, 9, 4),
+        F.substring(digest, 13, 4),
+        F.substring(digest, 17, 4),
+        F.substring(digest, 21, 12),
+    )
+    return ids.select(
+        sale_id.alias("sale_id"),
+        F.concat(F.lit("SYN"), F.lpad((_draw(seed, "vin", key_space)).cast("string"), 14, "0")).alias("vin_number"),
+        model.alias("model_name"),
+        price.cast("string").alias("price"),
+        F.lit("EUR").alias("currency"),
+        _pick(countries, _draw(seed, "country", len(countries))).alias("country"),
+        F.date_format(sale_time.cast("timestamp_ntz"), "yyyy-MM-dd'T'HH:mm:ss").alias("sale_timestamp"),
+        (model == F.lit(electric_model)).alias("is_electric"),
+    )
