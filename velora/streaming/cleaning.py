@@ -15,8 +15,9 @@ One streaming query does the whole job:
   the micro-batch id, so a micro-batch replayed after a failure replaces its
   own output instead of adding to it.
 
-State size grows with the number of distinct vehicles; on a cluster use the
-RocksDB state store provider. A vehicle's rows inside one micro-batch are
+State size grows with the number of distinct vehicles, so the query uses the
+RocksDB state store (kept on local disk, checkpointed with each micro-batch)
+unless the session names another provider. A vehicle's rows inside one micro-batch are
 handled by one task, so micro-batches are bounded with ``maxFilesPerTrigger``.
 """
 
@@ -63,6 +64,7 @@ STEP_SCHEMA = T.StructType(
 )
 STATE_SCHEMA = T.StructType([T.StructField("kept", T.BooleanType())])
 ARRIVAL_ORDER = ["ingest_time", "batch_id", "source_file", "sale_id"]
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def classify(events: DataFrame) -> DataFrame:
@@ -208,6 +210,11 @@ def start_cleaning_stream(
     Returns ``(query, sink)``. With ``available_now`` the query processes what
     has landed and stops; otherwise it runs on ``processing_time`` triggers.
     """
+    spark = events.sparkSession
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.conf.get(provider, None) or spark.conf.get(provider).endswith("HDFSBackedStateStoreProvider"):
+        # Per-vehicle state grows with the number of vehicles; keep it on disk, not on the heap.
+        spark.conf.set(provider, ROCKSDB_PROVIDER)
     sink = CleaningSink(sink_root)
     writer = (
         first_arrival_per_vehicle(classify(events))
