@@ -35,7 +35,7 @@ from velora.sources.workspace import ensure_checkpoint_dir
 #: Shingles whose frequency is known when pivots are ranked; bounds what is broadcast (16 bytes each).
 FREQUENT_SHINGLES = 1 << 18
 #: Shingles in one task's share of a component; larger components are joined block by block.
-COMPONENT_SHINGLES = 4_000_000
+COMPONENT_SHINGLES = 2_000_000
 #: Documents of a region that are compared directly.
 SMALL_REGION = 256
 PIVOT_DOCUMENTS = 8
@@ -208,9 +208,8 @@ class Region:
 def _join_components(words: int, percent: int):
     def run(batches):
         for group in sorted_groups(batches, "region"):
-            group = group.combine_chunks()
             keys = group.column("set_key").to_numpy()
-            sets = list(shingle_sets(group.column("text").chunk(0), words))
+            sets = [s for b in blocks(group.to_batches()) for s in shingle_sets(b.column("text"), words)]
             links = np.array(Region(sets, percent).join(), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([keys[links[:, 0]], keys[links[:, 1]]], ["a", "b"])
 
