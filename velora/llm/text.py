@@ -63,6 +63,14 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return data + np.where((data >= 65) & (data <= 90), np.uint8(32), np.uint8(0))
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of stretches of the bytes; equal stretches hash alike wherever they stand."""
+    up, down = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def hash_words(
     data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -79,10 +87,7 @@ def hash_words(
     before[1:] |= space[:-1]
     after[:-1] |= space[1:]
     starts, ends = np.flatnonzero(~space & before), np.flatnonzero(~space & after) + 1
-    up, down = _powers(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    hashes = hash_spans(data, starts, ends)
     return hashes, starts, ends, np.searchsorted(starts, offsets)
 
 
