@@ -6,8 +6,9 @@ it twice, each time without losing a linked pair:
 1. *Shingle pivots.* Every shingle is a pivot, ranked from rare to frequent. A
    document belongs to the region of its lowest-ranked shingle and, because a
    partner within the distance may lack a few of them, is copied to the regions
-   of as many further shingles as the distance allows. Regions that share
-   documents are merged into candidate components.
+   of as many further shingles as the distance allows. Inside a region, counts
+   of shingles by hash bucket bound the distance from below and part unlike
+   documents. What remains connected is a candidate component.
 2. *Document pivots.* Inside a component, documents go to the region of their
    nearest pivot document; the triangle inequality gives the window in which a
    boundary document is copied to a neighbouring region. Regions are divided
@@ -21,6 +22,7 @@ they change the speed, never the result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ from velora.sources.workspace import ensure_checkpoint_dir
 
 #: Shingles whose frequency is known when pivots are ranked; bounds what is broadcast (16 bytes each).
 FREQUENT_SHINGLES = 1 << 18
+#: Hash buckets of a set's sketch. Two sets differ by the difference of their counts at least.
+SKETCH_BUCKETS = 256
 #: Shingles in one task's share of a component; larger components are joined block by block.
 COMPONENT_SHINGLES = 2_000_000
 #: Documents of a region that are compared directly.
@@ -58,6 +62,11 @@ def _set_key(shingles: np.ndarray) -> int:
     return int((mix(shingles + np.uint64(len(shingles))).sum(dtype=np.uint64)).view(np.int64))
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    counts = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=SKETCH_BUCKETS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _describe_sets(words: int):
     def run(batches):
         for block in blocks(batches):
@@ -67,8 +76,9 @@ def _describe_sets(words: int):
                     block.column("doc_id").cast(pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
+                    pa.array([_sketch(s) if len(s) else None for s in sets], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set_key"],
+                ["doc_id", "n_shingles", "set_key", "sketch"],
             )
 
     return run
@@ -98,12 +108,12 @@ def _count_shingles(words: int, batch_size: int = 4_000_000, least: int = 4):
 
 
 def _pivot_rows(words: int, percent: int, frequent: np.ndarray, rank: np.ndarray):
-    """Rows (shingle, set_key, n) of the regions that each distinct set belongs to or borders on."""
+    """Rows (shingle, set_key) of the regions that each distinct set belongs to or borders on."""
 
     def run(batches):
         seen: set[int] = set()
         for block in blocks(batches):
-            shingles, keys, sizes, counts = [], [], [], []
+            shingles, keys, counts = [], [], []
             for s in shingle_sets(block.column("text"), words):
                 if not len(s) or (key := _set_key(s)) in seen:
                     continue
@@ -116,37 +126,68 @@ def _pivot_rows(words: int, percent: int, frequent: np.ndarray, rank: np.ndarray
                         s = s[np.argsort(order, kind="stable")]
                 shingles.append(s[:regions])
                 keys.append(key)
-                sizes.append(len(s))
                 counts.append(regions)
             if keys:
                 yield pa.RecordBatch.from_arrays(
                     [
                         np.concatenate(shingles).view(np.int64),
                         np.repeat(np.array(keys, np.int64), counts),
-                        np.repeat(np.array(sizes, np.int64), counts),
                     ],
-                    ["shingle", "set_key", "n"],
+                    ["shingle", "set_key"],
                 )
 
     return run
 
 
-def _link_regions(percent: int):
-    """Chain the sets of each region, in order of size, wherever two neighbours' sizes allow a link."""
+def _shared_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members (region, set_key) of regions with several sets; regions with equal members count once."""
+    held = [np.zeros(0, np.int64)] * 2
+    seen: set[int] = set()
+    for batch in chain(batches, [None]):
+        if batch is None:
+            (shingle, key), held = held, held
+        else:
+            rows = [np.concatenate([h, batch.column(c).to_numpy()]) for h, c in zip(held, ("shingle", "set_key"))]
+            last = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0
+            (shingle, key), held = [r[:last] for r in rows], [r[last:] for r in rows]
+        if not len(shingle):
+            continue
+        starts = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
+        sizes = np.diff(np.r_[starts, len(shingle)])
+        region = mix(np.add.reduceat(mix(key.view(np.uint64)), starts) + sizes.astype(np.uint64)).view(np.int64)
+        fresh = np.zeros(len(starts), bool)
+        for k in np.flatnonzero(sizes > 1).tolist():
+            if (name := int(region[k])) not in seen:
+                seen.add(name)
+                fresh[k] = True
+        inside = np.repeat(fresh, sizes)
+        yield pa.RecordBatch.from_arrays([np.repeat(region, sizes)[inside], key[inside]], ["region", "set_key"])
+
+
+def _compare_sketches(percent: int):
+    """Links that connect the sets of each region which their sketches don't part."""
 
     def run(batches):
-        last = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = [batch.column(c).to_numpy() for c in ("shingle", "set_key", "n")]
-            if last is not None:
-                rows = [np.concatenate([[x], y]) for x, y in zip(last, rows)]
-            shingle, key, n = rows
-            last = [x[-1] for x in rows]
-            near = (shingle[1:] == shingle[:-1]) & (key[1:] != key[:-1]) & (100 * n[:-1] >= percent * n[1:])
-            pairs = np.unique(np.stack([key[:-1][near], key[1:][near]]), axis=1)
-            yield pa.RecordBatch.from_arrays([pairs[0], pairs[1]], ["a", "b"])
+        for group in sorted_groups(batches, "region"):
+            key, n = (group.column(c).to_numpy() for c in ("set_key", "n"))
+            order = np.argsort(n, kind="stable")
+            key, n = key[order], n[order]
+            joined = b"".join(group.column("sketch").to_pylist())
+            sketch = np.frombuffer(joined, np.uint8).reshape(-1, SKETCH_BUCKETS)[order].astype(np.int16)
+            label = np.arange(len(key))
+            links = []
+            for k in range(len(key) - 1):
+                stop = int(np.searchsorted(n, 100 * n[k] // percent, "right"))
+                others = k + 1 + np.flatnonzero(label[k + 1 : stop] != label[k])
+                apart = np.abs(sketch[others] - sketch[k]).sum(axis=1)
+                near = others[(100 + percent) * apart <= (100 - percent) * (n[others] + n[k])]
+                for other in near.tolist():
+                    if label[other] != label[k]:
+                        links.append((key[k], key[other]))
+                        label[label == label[other]] = label[k]
+            if links:
+                a, b = zip(*links)
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     return run
 
@@ -228,7 +269,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = docs.mapInArrow(
-        _describe_sets(words), "doc_id long, n_shingles long, set_key long"
+        _describe_sets(words), "doc_id long, n_shingles long, set_key long, sketch binary"
     ).checkpoint()
 
     counts = docs.select("text").mapInArrow(_count_shingles(words), "shingle long, n long")
@@ -239,19 +280,28 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     by_value = np.argsort(frequent)
     rank = len(frequent) - by_value
 
-    links = (
+    sets = (
+        described.where("set_key IS NOT NULL")
+        .groupBy("set_key")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.min("sketch").alias("sketch"))
+    )
+    regions = (
         docs.select("text")
-        .mapInArrow(_pivot_rows(words, percent, frequent[by_value], rank), "shingle long, set_key long, n long")
+        .mapInArrow(_pivot_rows(words, percent, frequent[by_value], rank), "shingle long, set_key long")
         .repartition("shingle")
-        .sortWithinPartitions("shingle", "n", "set_key")
-        .mapInArrow(_link_regions(percent), "a long, b long")
+        .sortWithinPartitions("shingle")
+        .mapInArrow(_shared_regions, "region long, set_key long")
+        .distinct()
+    )
+    links = (
+        regions.join(sets.drop("doc_id"), "set_key")
+        .repartition("region")
+        .sortWithinPartitions("region")
+        .mapInArrow(_compare_sketches(percent), "a long, b long")
     )
     candidates = connected_components(links).withColumnsRenamed({"node": "set_key", "component": "region"})
 
-    members = (
-        described.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
-        .join(candidates, "set_key")
-    )
+    members = sets.select("set_key", "doc_id", "n").join(candidates, "set_key")
     pieces = members.groupBy("region").agg(F.ceil(F.sum("n") / COMPONENT_SHINGLES).alias("pieces"))
     part = F.expr("pmod(xxhash64(set_key), pieces)")
     placed = members.join(pieces, "region").select(
