@@ -8,12 +8,13 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import normalise
+from comparing import normalise
 from velora.operators import cleaning, graph, profiling
 from velora.plans import batch, flows, incremental, landed, ledger
 from velora.schemas import GOLD
 from velora.sources.layers import read_layer
 from velora.sources.tables import landed_files, read_table
+from velora.streaming.windows import LateEventSplitter
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +77,8 @@ def test_batches_one_at_a_time_equal_all_at_once(spark, small, scratch):
 def test_linked_groups_match_brute_force(spark, small):
     events = read_table(spark, small, "sale_events")
     got = {r.vin_number: (r.group_vin, r.group_size) for r in graph.linked_record_groups(events).collect()}
-    edges = graph.vehicle_sale_edges(events).collect()
+    named = events.where("trim(vin_number) <> '' AND trim(sale_id) <> ''")
+    edges = named.selectExpr("vin_number AS vin", "sale_id AS sid").distinct().collect()
     parent = {}
 
     def find(x):
@@ -134,9 +136,65 @@ def test_price_quantiles_within_rank_error(spark, small):
 
 def test_forecast_and_anomaly_shapes(spark, small):
     fc = ledger.daily_revenue_forecast(spark, small).collect()
-    assert len(fc) == 14 and all(r.forecast_revenue >= 0 for r in fc)
+    sold = [r[0] for r in ledger.daily_revenue(spark, small).select("sale_date").collect()]
+    last = max(d for d in sold if d.year < 2099)
+    assert [(r.forecast_date - last).days for r in fc] == list(range(1, 15))
+    assert all(r.forecast_revenue > 0 for r in fc)
     scores = ledger.price_anomaly_scores(spark, small)
     assert scores.where(F.col("anomaly_score") < 0).count() == 0
     assert scores.count() == landed.events(spark, small).sparkSession.read.parquet(
         f"{small}/sale_ledger.parquet"
     ).where("price IS NOT NULL AND sale_id IS NOT NULL AND trim(model_name) <> ''").count()
+
+
+def test_long_chains_are_one_component(spark):
+    chain = spark.range(200).selectExpr("id AS a", "id + 1 AS b")
+    found = graph.connected_components(chain).collect()
+    assert len(found) == 201 and {r.component for r in found} == {0}
+
+
+def test_late_batch_with_a_lower_id_is_applied(spark, small, scratch):
+    events = read_table(spark, small, "sale_events")
+    first = events.agg(F.min("batch_id")).first()[0]
+    root = os.path.join(scratch, "late")
+    incremental.apply_batches(spark, events.where(F.col("batch_id") != first), root)
+    assert incremental.apply_batches(spark, events, root) == 1
+    assert incremental.apply_batches(spark, events, root) == 0
+
+
+def test_run_without_a_valid_sale_writes_empty_layers(spark, scratch):
+    # made up for the test: one sale with price 0, and bodies that hold more than one JSON value
+    sale = '{"sale_id":"a","vin_number":"v","model_name":"m","price":0}'
+    bodies = [sale, sale + sale, sale + " x", "{'sale_id':'a'}", '{"price":NaN}']
+    rows = [(f"landing/{k}.json", None, len(b), bytearray(b.encode())) for k, b in enumerate(bodies)]
+    files = spark.createDataFrame(rows, "path string, modificationTime timestamp, length bigint, content binary")
+    paths = [os.path.join(scratch, p) for p in ("silver0", "gold0", "staging0")]
+    report = batch.full_batch_run(spark, files, *paths)
+    assert (report.parsed_rows, report.corrupt_records) == (1, 4)
+    assert read_layer(spark, paths[0]).count() == read_layer(spark, paths[1]).count() == 0
+
+
+def test_missing_inputs_count_as_empty(spark, scratch):
+    assert ledger.dashboard_kpis(spark, scratch).count() == 1
+    assert ledger.gold_resolve_with_fallback(spark, scratch).count() == 0
+
+
+def test_null_profile_of_an_empty_table_has_a_row_per_column(spark):
+    empty = spark.createDataFrame([], "a string, b long")
+    assert sorted(map(tuple, profiling.column_null_profile(empty).collect())) == [("a", 0, 0, 0, 0), ("b", 0, 0, 0, 0)]
+
+
+def test_sale_dated_after_its_landing_does_not_move_the_watermark(spark, scratch):
+    # made up for the test: the first micro-batch holds a sale of the year 2099
+    def sales(*times):
+        rows = [(t, "2026-03-10 12:00:00") for t in times]
+        return spark.createDataFrame(rows, "sale_timestamp string, landed string").selectExpr(
+            "sale_timestamp", "CAST(landed AS timestamp) AS ingest_time"
+        )
+
+    split = LateEventSplitter(scratch, lateness_seconds=3 * 86400)
+    split(sales("2099-01-01", "2026-03-10"), 0)
+    split(sales("2026-03-09", "2026-03-01", "soon"), 1)
+    late = {(r.sale_timestamp, r.reason) for r in spark.read.parquet(f"{scratch}/late").collect()}
+    assert late == {("2099-01-01", "after landing"), ("2026-03-01", "late"), ("soon", "unreadable")}
+    assert spark.read.parquet(f"{scratch}/on_time").count() == 2

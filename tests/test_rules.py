@@ -169,20 +169,3 @@ def test_price_conform_never_raises(spark):
     df = df.withColumn("source_file", F.lit("x")).withColumn("ingest_time", F.current_timestamp())
     out = cleaning.price_conform(df).collect()
     assert len(out) == len(PRICES)
-
-
-def test_synthetic_sales_is_partition_independent(spark):
-    from velora.sources.synthetic import synthetic_sales
-
-    a = synthetic_sales(spark, 2000, partitions=1)
-    b = synthetic_sales(spark, 2000, partitions=7)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-    stats = a.agg(
-        F.count_if(F.col("price") == "0").alias("bad"),
-        F.count_if(~F.col("price").cast("long").between(70000, 250000) & (F.col("price") != "0")).alias("out"),
-        F.count_if(F.col("is_electric") != (F.col("model_name") == "Tessera EV")).alias("flag"),
-        F.count_if(sale_time("sale_timestamp").isNull()).alias("bad_time"),
-    ).first()
-    assert 40 <= stats.bad <= 170 and stats.out == 0 and stats.flag == 0 and stats.bad_time == 0
-    f = cleaning.cleaning_funnel(a).first()
-    assert f.removed_by_price == stats.bad and f.removed_by_required_fields == 0

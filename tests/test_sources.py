@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import normalise
+from comparing import normalise
 from velora.sources import bronze
 from velora.sources.jdbc import publish_jdbc, redact
 from velora.sources.layers import current_version, read_layer, read_layer_tree, write_layer

@@ -1,37 +1 @@
-"""Column-level building blocks: validation rules, parsing and ordering."""
-
-from velora.functions.rules import (
-    EVENT_FIELDS,
-    PRICE_PATTERN,
-    REQUIRED_FIELDS,
-    TIMESTAMP_PATTERN,
-    aggregatable,
-    day_end_micros,
-    is_blank,
-    non_blank,
-    nulls_last_order,
-    price_value,
-    required_fields_present,
-    sale_date,
-    sale_time,
-    strip_spaces,
-    valid_price,
-)
-
-__all__ = [
-    "EVENT_FIELDS",
-    "PRICE_PATTERN",
-    "REQUIRED_FIELDS",
-    "TIMESTAMP_PATTERN",
-    "aggregatable",
-    "day_end_micros",
-    "is_blank",
-    "non_blank",
-    "nulls_last_order",
-    "price_value",
-    "required_fields_present",
-    "sale_date",
-    "sale_time",
-    "strip_spaces",
-    "valid_price",
-]
+"""Column expressions of the cleaning rules."""

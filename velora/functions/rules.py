@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional E-exponent. No thousands separators, no NaN/Infinity words.
-PRICE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PRICE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # 'YYYY-MM-DD', optionally 'T' or one space and hh:mm:ss with up to six fraction
 # digits, then an optional 'Z' or +hh:mm / -hh:mm offset that is ignored.
 TIMESTAMP_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?))?"
-    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 EVENT_FIELDS = (

@@ -7,7 +7,7 @@ no more than many small ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velora.functions.rules import aggregatable, sale_date
@@ -157,6 +157,5 @@ def resolve_gold(published: DataFrame | None, silver: DataFrame | None, schema)
         return published.select(*[f.name for f in schema.fields])
     if silver is not None:
         return model_metrics(silver)
-    if published is None:
-        raise ValueError("at least one input must be a DataFrame")
-    return published.sparkSession.createDataFrame([], schema)
+    spark = published.sparkSession if published is not None else SparkSession.active()
+    return spark.createDataFrame([], schema)

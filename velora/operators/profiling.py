@@ -10,7 +10,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,12 +36,14 @@ def column_null_profile(df: DataFrame) -> DataFrame:
     pairs = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     is_string = F.col("column_name").isin(sorted(string_cols)) if string_cols else F.lit(False)
     blank = is_string & F.col("value").isNotNull() & (strip_spaces("value") == "")
-    return pairs.groupBy("column_name").agg(
+    columns = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, df.columns))).alias("column_name"))
+    counted = pairs.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("null_count"),
         F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).cast("long").alias("blank_count"),
         F.count("value").alias("distinct_count"),
         F.sum("n").cast("long").alias("total_count"),
     )
+    return columns.join(counted, "column_name", "left").na.fill(0)
 
 
 def sale_id_conflicts(events: DataFrame) -> DataFrame:
@@ -116,26 +118,32 @@ def approx_price_quantiles_by_model(silver: DataFrame, accuracy: int = 10000) ->
     )
 
 
+#: Groups (model and country) whose statistics are broadcast.
+MOST_GROUPS = 100_000
+
+
 def price_anomaly_scores(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Robust z-score of each sale's price within its (model, country) group.
 
     score = |price - median| / (1.4826 * MAD), with median and median absolute
-    deviation estimated per group by ``percentile_approx``. Group statistics
-    are one row per (model, country); Spark picks the join strategy from their
-    measured size at run time.
+    deviation estimated per group by ``percentile_approx``. The group statistics,
+    one row per (model, country), are broadcast if they are few.
     """
     keys = ["model_name", "country"]
-    med = silver.groupBy(*keys).agg(F.percentile_approx("price", 0.5, accuracy).alias("median_price"))
-    with_med = silver.join(med, on=[silver[k].eqNullSafe(med[k]) for k in keys], how="left").select(
-        silver["*"], med["median_price"]
-    )
-    dev = with_med.withColumn("abs_dev", F.abs(F.col("price") - F.col("median_price")))
-    mad = dev.groupBy(*keys).agg(
-        F.percentile_approx("abs_dev", 0.5, accuracy).alias("mad"),
-        F.avg("abs_dev").alias("mean_abs_dev"),
+
+    def with_stats(rows: DataFrame, *stats: Column) -> DataFrame:
+        groups = rows.groupBy(*keys).agg(*stats).withColumnsRenamed({k: f"_{k}" for k in keys})
+        if groups.limit(MOST_GROUPS + 1).count() <= MOST_GROUPS:
+            groups = F.broadcast(groups)
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        return rows.join(groups, same, "left").drop(*[f"_{k}" for k in keys])
+
+    sales = silver.select("vin_number", "sale_id", "price", *keys)
+    dev = with_stats(sales, F.percentile_approx("price", 0.5, accuracy).alias("median_price")).withColumn(
+        "abs_dev", F.abs(F.col("price") - F.col("median_price"))
     )
-    scored = dev.join(mad, on=[dev[k].eqNullSafe(mad[k]) for k in keys], how="left").select(
-        dev["*"], mad["mad"], mad["mean_abs_dev"]
+    scored = with_stats(
+        dev, F.percentile_approx("abs_dev", 0.5, accuracy).alias("mad"), F.avg("abs_dev").alias("mean_abs_dev")
     )
     # 1.4826 * MAD and 1.2533 * mean absolute deviation both estimate the
     # standard deviation of normal data; the second covers groups whose

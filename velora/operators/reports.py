@@ -115,44 +115,53 @@ def late_arrival_report(passing: DataFrame) -> DataFrame:
     return agg.withColumn("late_share", 100.0 * F.col("late_rows") / F.col("rows"))
 
 
-def daily_revenue_forecast(silver: DataFrame, horizon: int = 14, history_days: int = 90) -> DataFrame:
+def daily_revenue_forecast(silver: DataFrame, horizon: int = 14, half_life: int = 30) -> DataFrame:
     """Forecast daily revenue for the ``horizon`` days after the last sale day.
 
-    Model: a least-squares linear trend over the last ``history_days`` calendar
-    days (missing days count as zero revenue) times a day-of-week factor, the
-    mean ratio of actual to trend on that weekday. Everything is computed on the
-    daily series (one row per day), with Spark's ``regr_*`` aggregates.
+    Model: a least-squares linear trend over all calendar days (missing days
+    count as zero revenue) times a day-of-week factor, the mean ratio of actual
+    to trend on that weekday. A day's weight halves every ``half_life`` days of
+    age. A sale dated after it was processed is no sale yet and is left out.
+    The work is done on the daily series, one row per day.
     """
-    daily = daily_revenue(silver)
-    last_day = daily.agg(F.max("sale_date")).scalar()
-    # Fill the history window with zero-revenue days so gaps are not ignored.
-    days = daily.agg(F.max("sale_date").alias("last")).select(
-        F.explode(F.sequence(F.date_sub("last", history_days - 1), F.col("last"))).alias("sale_date")
+    written = F.to_date("processed_timestamp")
+    real = F.coalesce(sale_date("sale_timestamp") <= written, F.lit(True))
+    daily = daily_revenue(silver.where(real))
+    span = daily.agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("last"))
+    history = (
+        span.select("last", F.explode(F.sequence("first", "last")).alias("sale_date"))
+        .join(daily, "sale_date", "left")
+        .select(
+            F.coalesce("daily_revenue", F.lit(0.0)).alias("y"),
+            (-F.datediff("last", "sale_date")).cast("double").alias("x"),
+            F.dayofweek("sale_date").alias("dow"),
+        )
+        .withColumn("w", F.pow(F.lit(2.0), F.col("x") / half_life))
     )
-    history = days.join(daily, "sale_date", "left").select(
-        "sale_date",
-        F.coalesce("daily_revenue", F.lit(0.0)).alias("y"),
-        (F.unix_date("sale_date") - F.unix_date(F.lit(last_day))).cast("double").alias("x"),
-        F.dayofweek("sale_date").alias("dow"),
+    sums = history.agg(
+        *[F.sum(F.expr(e)).alias(n) for n, e in (("s", "w"), ("sx", "w*x"), ("sy", "w*y"), ("sxx", "w*x*x"), ("sxy", "w*x*y"))]
     )
-    fit = history.agg(F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"))
-    slope, intercept = fit.select("slope").scalar(), fit.select("intercept").scalar()
-    trend = F.coalesce(intercept, F.lit(0.0)) + F.coalesce(slope, F.lit(0.0)) * F.col("x")
+    line = sums.select(
+        F.coalesce(F.expr("try_divide(s*sxy - sx*sy, s*sxx - sx*sx)"), F.lit(0.0)).alias("slope"), "s", "sx", "sy"
+    ).select("slope", ((F.col("sy") - F.col("slope") * F.col("sx")) / F.col("s")).alias("level"))
+    trend = F.col("level") + F.col("slope") * F.col("x")
     seasonal = (
-        history.where(trend > 0)
+        history.join(F.broadcast(line))
+        .where(trend > 0)
         .groupBy("dow")
-        .agg(F.avg(F.col("y") / trend).alias("factor"))
+        .agg((F.sum(F.col("w") * F.col("y") / trend) / F.sum("w")).alias("factor"))
     )
-    future = daily.agg(F.max("sale_date").alias("last")).select(
-        F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))).alias("forecast_date")
-    ).select(
-        "forecast_date",
-        (F.unix_date("forecast_date") - F.unix_date(F.lit(last_day))).cast("double").alias("x"),
-        F.dayofweek("forecast_date").alias("dow"),
+    future = span.select("last", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("x")).select(
+        F.date_add("last", F.col("x")).alias("forecast_date"), "x"
     )
-    out = future.join(seasonal, "dow", "left").select(
-        "forecast_date",
-        F.greatest(trend * F.coalesce("factor", F.lit(1.0)), F.lit(0.0)).alias("forecast_revenue"),
-        trend.alias("trend_revenue"),
+    return (
+        future.withColumn("dow", F.dayofweek("forecast_date"))
+        .join(F.broadcast(line))
+        .join(seasonal, "dow", "left")
+        .select(
+            "forecast_date",
+            F.greatest(trend * F.coalesce("factor", F.lit(1.0)), F.lit(0.0)).alias("forecast_revenue"),
+            trend.alias("trend_revenue"),
+        )
+        .orderBy("forecast_date")
     )
-    return out.orderBy("forecast_date")

@@ -98,7 +98,13 @@ def write_silver(events: DataFrame, silver_root: str, run_time: dt.datetime | No
 
 
 def write_gold(silver: DataFrame, gold_root: str) -> dict:
-    """Aggregate cleaned sales per model and replace the aggregate layer."""
+    """Aggregate cleaned sales per model and replace the aggregate layer.
+
+    Without cleaned sales the layer is typed and empty, and nothing was counted.
+    """
+    if silver.isEmpty():
+        commit = write_layer(model_metrics(silver).select(*[f.name for f in GOLD.fields]), gold_root)
+        return {"silver_rows": 0, "removed_before_aggregation": 0, "version": commit["version"]}
     guard = Observation("gold_guard")
     observed = silver.observe(
         guard,

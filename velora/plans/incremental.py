@@ -10,6 +10,7 @@ table is all-or-nothing (a committed layer version).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,9 @@ from velora.operators.aggregates import model_metrics
 from velora.operators.cleaning import clean_events, first_per_key, passing_rows
 from velora.plans.batch import run_time_literal
 from velora.schemas import GOLD, LEDGER_COLUMNS
-from velora.sources.layers import current_version, read_layer, write_layer
+from velora.sources.layers import write_layer
 from velora.sources.tables import read_table
-from velora.sources.workspace import new_run_dir
+from velora.sources.workspace import list_names, new_run_dir, read_text_file, write_text_file
 
 
 def merge_order() -> list[Column]:
@@ -38,21 +39,27 @@ def merge_order() -> list[Column]:
     return keys
 
 
+def cleaned_rows(events: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
+    """Valid events as rows of the cleaned-sales table, with the run's processing time."""
+    extra = [c for c in ("batch_id",) if c in events.columns]
+    valid = passing_rows(events.select(*EVENT_FIELDS, *extra))
+    return valid.withColumn("processed_timestamp", run_time_literal(run_time)).select(*LEDGER_COLUMNS, *extra)
+
+
+def merge_rows(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """One row per vehicle out of the cleaned-sales table and new cleaned rows."""
+    old = existing.select(*LEDGER_COLUMNS).withColumn("_source", F.lit(0))
+    new = new_rows.select(*LEDGER_COLUMNS).withColumn("_source", F.lit(1))
+    return first_per_key(old.unionByName(new), ["vin_number"], merge_order()).drop("_source")
+
+
 def upsert_by_vin(existing: DataFrame, events: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
     """Merge valid new events into the cleaned-sales table by vehicle id.
 
     A kept existing row is unchanged; a kept new row gets the run's
     processing time; vehicles without new events keep their rows.
     """
-    new_rows = (
-        passing_rows(events.select(*EVENT_FIELDS))
-        .withColumn("processed_timestamp", run_time_literal(run_time))
-        .select(*LEDGER_COLUMNS)
-        .withColumn("_source", F.lit(1))
-    )
-    old_rows = existing.select(*LEDGER_COLUMNS).withColumn("_source", F.lit(0))
-    merged = first_per_key(old_rows.unionByName(new_rows), ["vin_number"], merge_order())
-    return merged.drop("_source")
+    return merge_rows(existing, cleaned_rows(events, run_time))
 
 
 def silver_upsert_by_vin(spark: SparkSession, root: str, silver_root: str | None = None) -> DataFrame:
@@ -73,46 +80,47 @@ def gold_incremental_refresh(spark: SparkSession, root: str, gold_root: str | No
     return spark.read.parquet(f"{target}/{commit['version']}")
 
 
-def apply_batches(
-    spark: SparkSession,
-    ledger: DataFrame,
-    events: DataFrame,
-    silver_root: str,
-    stop_after: int | None = None,
-) -> int:
-    """Apply landing batches to the cleaned-sales table one at a time, in ascending id.
-
-    Every commit of the table records the last batch it includes, so after a
-    stop the next call resumes with the first batch not yet applied; a batch
-    whose write was interrupted is simply applied again, whole. Returns the
-    number of batches applied by this call (``stop_after`` limits it, for
-    stopping between batches).
+def applied_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """The applied landing batches and the folder of each one's cleaned rows (empty: it has none)."""
+    names = list_names(spark, f"{root}/applied")
+    return {int(n): read_text_file(spark, f"{root}/applied/{n}") for n in names if n.isdigit()}
+
+
+def apply_batches(spark: SparkSession, events: DataFrame, root: str, stop_after: int | None = None) -> int:
+    """Apply the landing batches not yet applied, in ascending id.
+
+    Their events are cleaned in one pass into a folder per batch. A batch is
+    applied when a small file naming its folder is created, so a stop leaves it
+    applied whole or not at all, and the next call goes on with whatever is
+    missing, late batches with lower ids included. Returns the number applied
+    by this call (``stop_after`` limits it, for stopping between batches).
     """
-    ids = [r[0] for r in events.select("batch_id").distinct().orderBy("batch_id").collect()]
-    applied = 0
-    for batch_id in ids:
-        commit = current_version(spark, silver_root)
-        done = commit.get("batch_id") if commit else None
-        if done is not None and batch_id <= done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        base = read_layer(spark, silver_root) if commit else ledger
-        merged = upsert_by_vin(base, events.where(F.col("batch_id") == batch_id))
-        write_layer(merged, silver_root, batch_id=int(batch_id))
-        applied += 1
-    return applied
+    fresh = events.where(~F.col("batch_id").isin([*applied_batches(spark, root)]))
+    ids = sorted(r[0] for r in fresh.select("batch_id").distinct().collect())[:stop_after]
+    if ids:
+        run = f"{root}/rows/{uuid.uuid4().hex}"
+        cleaned_rows(fresh.where(F.col("batch_id") <= ids[-1])).write.partitionBy("batch_id").parquet(run)
+        filled = set(list_names(spark, run))
+        for batch_id in ids:
+            name = f"batch_id={batch_id}"
+            write_text_file(spark, f"{root}/applied/{batch_id}", f"{run}/{name}" if name in filled else "")
+    return len(ids)
+
+
+def read_applied(spark: SparkSession, ledger: DataFrame, root: str) -> DataFrame:
+    """The cleaned-sales table with all applied batches merged in."""
+    folders = [f for f in applied_batches(spark, root).values() if f]
+    return merge_rows(ledger, spark.read.parquet(*folders)) if folders else ledger.select(*LEDGER_COLUMNS)
 
 
 def incremental_batches_to_silver(spark: SparkSession, root: str, silver_root: str | None = None) -> DataFrame:
     """Apply every landing batch in order (stopping once midway and resuming) and
     return the cleaned-sales table after the last batch."""
     target = silver_root or f"{new_run_dir(spark, 'batches')}/silver"
-    ledger = read_table(spark, root, "sale_ledger")
     events = read_table(spark, root, "sale_events")
-    apply_batches(spark, ledger, events, target, stop_after=1)
-    apply_batches(spark, ledger, events, target)
-    return read_layer(spark, target)
+    apply_batches(spark, events, target, stop_after=1)
+    apply_batches(spark, events, target)
+    return read_applied(spark, read_table(spark, root, "sale_ledger"), target)
 
 
 def change_set(fresh: DataFrame, existing: DataFrame) -> DataFrame:

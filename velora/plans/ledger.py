@@ -8,10 +8,12 @@ Parquet tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from velora.operators import aggregates, profiling, reports
-from velora.schemas import GOLD
-from velora.sources.tables import read_table
+from velora.schemas import GOLD, SILVER
+from velora.sources.tables import read_table, table_path
+from velora.sources.workspace import path_exists
 
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -63,12 +65,23 @@ def gold_vs_silver_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.reconcile(published(spark, root), ledger(spark, root))
 
 
+def _or_empty(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """A table with the columns of ``schema``; one that is missing counts as empty, as does a missing column."""
+    empty = spark.createDataFrame([], schema)
+    if not path_exists(spark, table_path(root, name)):
+        return empty
+    found = read_table(spark, root, name)
+    return found.select([c for c in schema.names if c in found.columns]).unionByName(empty, allowMissingColumns=True)
+
+
 def gold_resolve_with_fallback(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.resolve_gold(published(spark, root), ledger(spark, root), GOLD)
+    return aggregates.resolve_gold(_or_empty(spark, root, "model_totals", GOLD), _or_empty(spark, root, "sale_ledger", SILVER), GOLD)
 
 
 def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return reports.dashboard_kpis(published(spark, root), ledger(spark, root))
+    return reports.dashboard_kpis(
+        _or_empty(spark, root, "model_totals", GOLD), _or_empty(spark, root, "sale_ledger", SILVER)
+    )
 
 
 def revenue_by_model(spark: SparkSession, root: str) -> DataFrame:

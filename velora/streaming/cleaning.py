@@ -64,7 +64,6 @@ STEP_SCHEMA = T.StructType(
 )
 STATE_SCHEMA = T.StructType([T.StructField("kept", T.BooleanType())])
 ARRIVAL_ORDER = ["ingest_time", "batch_id", "source_file", "sale_id"]
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def classify(events: DataFrame) -> DataFrame:
@@ -209,12 +208,9 @@ def start_cleaning_stream(
 
     Returns ``(query, sink)``. With ``available_now`` the query processes what
     has landed and stops; otherwise it runs on ``processing_time`` triggers.
+    State grows with the number of vehicles: on a cluster, set
+    ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
     """
-    spark = events.sparkSession
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(provider, None) or spark.conf.get(provider).endswith("HDFSBackedStateStoreProvider"):
-        # Per-vehicle state grows with the number of vehicles; keep it on disk, not on the heap.
-        spark.conf.set(provider, ROCKSDB_PROVIDER)
     sink = CleaningSink(sink_root)
     writer = (
         first_arrival_per_vehicle(classify(events))
