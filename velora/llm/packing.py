@@ -24,7 +24,7 @@ from velora.sources.tables import read_table
 MAX_LENGTH = 2048
 END_ID = 1
 #: Distinct words are encoded once for each block of this many bytes.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -34,13 +34,35 @@ def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+@cache
+def _letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer spells each Latin letter; NUL for those that it takes apart."""
+    spelled = {}
+    for letter in filter(str.isalpha, map(chr, range(0x250))):
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+        spelled[ord(letter)] = pieces[0][0] if len(pieces) == 1 else "\0"
+    return spelled
+
+
 def encode_words(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
-    """The ids of each word. Plain ASCII words skip normalisation, which would only lower their case."""
-    model = tokenizer.model
-    ids: list[list[int] | None] = [
-        [t.id for t in model.tokenize(w.lower())] if w.isascii() and w.isalpha() else None for w in words
-    ]
-    rest = [k for k, found in enumerate(ids) if found is None]
+    """The ids of each word.
+
+    Words of Latin letters, with full stops or commas behind them, go straight
+    to the vocabulary; all others take the tokenizer's full path.
+    """
+    model, letters = tokenizer.model, _letters(tokenizer)
+    ids: list[list[int]] = []
+    rest = []
+    for k, word in enumerate(words):
+        stem = word.rstrip(".,")
+        spelled = stem.translate(letters) if stem.isalpha() and max(stem) < "\u0250" else "\0"
+        if "\0" in spelled:
+            rest.append(k)
+            ids.append([])
+        else:
+            ids.append([t.id for t in model.tokenize(spelled)])
+            if len(stem) < len(word):
+                ids[-1] += [t.id for t in model.tokenize(word[len(stem) :])]
     for k, encoding in zip(rest, tokenizer.encode_batch_fast([words[k] for k in rest], add_special_tokens=False)):
         ids[k] = encoding.ids
     return ids

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 #: Bytes that part words: space and control white space.
 WHITE = np.isin(np.arange(256), [32, *range(9, 14)])
 #: Bytes that part words once punctuation is ignored: ASCII other than letters and digits.
