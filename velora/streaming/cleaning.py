@@ -4,32 +4,26 @@ One streaming query does the whole job:
 
 * each arriving row is classified by the first rule it fails (JVM-side
   expressions, before any shuffle);
-* rows are grouped by exact ``vin_number`` and a stateful function
-  (``applyInPandasWithState``) keeps, per vehicle, the first passing row to
-  arrive: the earliest ``ingest_time``, then lowest ``batch_id``,
-  ``source_file`` and ``sale_id`` within a micro-batch. The per-vehicle state
-  is one flag, kept in the checkpointed state store, so a vehicle is emitted
-  once and never retracted, across restarts too;
+* one streaming aggregate counts the rows of each outcome and keeps, per exact
+  ``vin_number``, the first passing row to arrive: the earliest
+  ``ingest_time``, then lowest ``batch_id``, ``source_file`` and ``sale_id``
+  within a micro-batch. A vehicle is emitted by the micro-batch that first saw
+  it and never retracted, across restarts too. Rows are aggregated before the
+  shuffle, so a vehicle with many rows sends one row per input partition;
 * a ``foreachBatch`` sink appends the kept rows and folds the micro-batch's
   counts into the running funnel and per-model totals. Every write is keyed by
   the micro-batch id, so a micro-batch replayed after a failure replaces its
   own output instead of adding to it.
 
-State size grows with the number of distinct vehicles, so the query uses the
-RocksDB state store (kept on local disk, checkpointed with each micro-batch)
-unless the session names another provider. A vehicle's rows inside one micro-batch are
-handled by one task, so micro-batches are bounded with ``maxFilesPerTrigger``.
+State size grows with the number of distinct vehicles: on a cluster, set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from velora.functions.rules import EVENT_FIELDS, price_value
 from velora.operators.cleaning import rule_failed
@@ -37,32 +31,20 @@ from velora.schemas import FUNNEL_COLUMNS, GOLD
 from velora.sources.layers import current_version, read_layer, write_layer
 from velora.sources.workspace import path_exists
 
-KEPT_FIELDS = [
-    T.StructField("sale_id", T.StringType()),
-    T.StructField("vin_number", T.StringType()),
-    T.StructField("model_name", T.StringType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("currency", T.StringType()),
-    T.StructField("country", T.StringType()),
-    T.StructField("sale_timestamp", T.StringType()),
-    T.StructField("is_electric", T.BooleanType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("ingest_time", T.TimestampType()),
-]
-KEPT_SCHEMA = T.StructType(KEPT_FIELDS)
-
-# One row per vehicle group per micro-batch: the newly kept row (if any) and counts.
-STEP_SCHEMA = T.StructType(
-    KEPT_FIELDS
-    + [
-        T.StructField("kept", T.BooleanType()),
-        T.StructField("input_count", T.LongType()),
-        T.StructField("removed_by_price", T.LongType()),
-        T.StructField("removed_by_required_fields", T.LongType()),
-        T.StructField("passing", T.LongType()),
+KEPT_SCHEMA = T.StructType(
+    [
+        T.StructField("sale_id", T.StringType()),
+        T.StructField("vin_number", T.StringType()),
+        T.StructField("model_name", T.StringType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("sale_timestamp", T.StringType()),
+        T.StructField("is_electric", T.BooleanType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("ingest_time", T.TimestampType()),
     ]
 )
-STATE_SCHEMA = T.StructType([T.StructField("kept", T.BooleanType())])
 ARRIVAL_ORDER = ["ingest_time", "batch_id", "source_file", "sale_id"]
 
 
@@ -78,32 +60,23 @@ def classify(events: DataFrame) -> DataFrame:
     )
 
 
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    seen = state.exists and bool(state.get[0])
-    reasons = rows["reason"]
-    passing = rows[reasons.isna()]
-    out = {f.name: [None] for f in KEPT_FIELDS}
-    kept = False
-    if not seen and len(passing) > 0:
-        first = passing.sort_values(ARRIVAL_ORDER, kind="mergesort", na_position="last").iloc[0]
-        out = {f.name: [first[f.name]] for f in KEPT_FIELDS}
-        kept = True
-        state.update((True,))
-    out.update(
-        kept=[kept],
-        input_count=[len(rows)],
-        removed_by_price=[int((reasons == "price").sum())],
-        removed_by_required_fields=[int((reasons == "required_fields").sum())],
-        passing=[len(passing)],
-    )
-    yield pd.DataFrame(out)
-
+def first_arrivals_and_counts(classified: DataFrame) -> DataFrame:
+    """Running aggregate per outcome, and per vehicle among the passing rows.
 
-def first_arrival_per_vehicle(classified: DataFrame) -> DataFrame:
-    """Stateful step: per vehicle and micro-batch, the newly kept row and the counts."""
-    return classified.groupBy("vin_number").applyInPandasWithState(
-        _first_arrival, STEP_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    Rows without a ``vehicle`` carry ``rows``, the number of rows with that
+    ``reason`` so far. Rows with one carry the vehicle's first arrival in
+    ``first``; ``is_new`` tells whether this micro-batch brought it.
+    """
+    vehicles = F.when(F.col("reason").isNull(), F.array(F.lit(None).cast("string"), F.col("vin_number")))
+    return (
+        classified.withColumn("vehicle", F.explode(F.coalesce(vehicles, F.array(F.lit(None).cast("string")))))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("reason", "vehicle")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min_by(F.struct(*KEPT_SCHEMA.names), F.struct(*ARRIVAL_ORDER)).alias("first"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
     )
 
 
@@ -134,59 +107,49 @@ class CleaningSink:
         spark = step.sparkSession
         step = step.persist()
         try:
-            kept = step.where(F.col("kept")).select(*[f.name for f in KEPT_FIELDS])
+            kept = step.where("vehicle IS NOT NULL AND is_new").select("first.*")
             kept.write.mode("overwrite").parquet(f"{self.silver}/epoch={epoch:012d}")
-            self._fold(spark, self.funnel, epoch, self._funnel_step(step), ["_one"])
             per_model = kept.groupBy("model_name").agg(
                 F.sum("price").alias("total_revenue"), F.count(F.lit(1)).alias("cars_sold")
             )
-            self._fold(spark, self.metrics, epoch, per_model, ["model_name"])
+            self._fold(spark, self.metrics, epoch, per_model, "model_name", F.sum)
+            outcomes = step.where("vehicle IS NULL").select("reason", "rows")
+            self._fold(spark, self.funnel, epoch, outcomes, "reason", F.max)
         finally:
             step.unpersist()
 
     @staticmethod
-    def _funnel_step(step: DataFrame) -> DataFrame:
-        return step.agg(
-            F.lit(1).alias("_one"),
-            F.coalesce(F.sum("input_count"), F.lit(0)).alias("input_count"),
-            F.coalesce(F.sum("removed_by_price"), F.lit(0)).alias("removed_by_price"),
-            F.coalesce(F.sum("removed_by_required_fields"), F.lit(0)).alias("removed_by_required_fields"),
-            F.coalesce(F.sum("passing"), F.lit(0)).alias("passing"),
-            F.count_if(F.col("kept")).alias("final_count"),
-        )
-
-    @staticmethod
-    def _fold(spark: SparkSession, root: str, epoch: int, delta: DataFrame, keys: list[str]) -> None:
-        """New totals = committed totals + this micro-batch, committed once per epoch."""
+    def _fold(spark: SparkSession, root: str, epoch: int, delta: DataFrame, key: str, combine) -> None:
+        """New totals = committed totals combined with this micro-batch's, committed once per epoch."""
         commit = current_version(spark, root)
         if commit is not None and commit.get("epoch", -1) >= epoch:
             return
-        if commit is not None:
-            previous = read_layer(spark, root)
-            combined = previous.unionByName(delta)
-        else:
-            combined = delta
-        measures = [c for c in delta.columns if c not in keys]
-        totals = combined.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
+        combined = delta if commit is None else read_layer(spark, root).unionByName(delta)
+        totals = combined.groupBy(key).agg(*[combine(c).alias(c) for c in delta.columns if c != key])
         write_layer(totals, root, epoch=epoch)
 
     def kept_rows(self, spark: SparkSession) -> DataFrame:
         """Every kept row written so far."""
         if not path_exists(spark, self.silver):
             return spark.createDataFrame([], KEPT_SCHEMA)
-        return spark.read.schema(KEPT_SCHEMA).parquet(self.silver).select(*[f.name for f in KEPT_FIELDS])
+        return spark.read.schema(KEPT_SCHEMA).parquet(self.silver).select(*KEPT_SCHEMA.names)
 
     def funnel_counts(self, spark: SparkSession) -> DataFrame:
         """The running cleaning funnel (one row)."""
-        totals = read_layer(spark, self.funnel)
-        if totals is None:
+        outcomes = read_layer(spark, self.funnel)
+        if outcomes is None:
             return spark.createDataFrame([(0, 0, 0, 0, 0)], ", ".join(f"{c} bigint" for c in FUNNEL_COLUMNS))
-        return totals.select(
-            F.col("input_count").cast("long"),
-            F.col("removed_by_price").cast("long"),
-            F.col("removed_by_required_fields").cast("long"),
-            (F.col("passing") - F.col("final_count")).cast("long").alias("removed_as_duplicates"),
-            F.col("final_count").cast("long"),
+
+        def rows(condition: str):
+            return F.coalesce(F.sum(F.when(F.expr(condition), F.col("rows"))), F.lit(0))
+
+        kept = self.model_totals(spark).agg(F.coalesce(F.sum("cars_sold"), F.lit(0))).scalar()
+        return outcomes.agg(
+            rows("true").alias("input_count"),
+            rows("reason = 'price'").alias("removed_by_price"),
+            rows("reason = 'required_fields'").alias("removed_by_required_fields"),
+            (rows("reason IS NULL") - kept).alias("removed_as_duplicates"),
+            kept.alias("final_count"),
         )
 
     def model_totals(self, spark: SparkSession) -> DataFrame:
@@ -208,15 +171,13 @@ def start_cleaning_stream(
 
     Returns ``(query, sink)``. With ``available_now`` the query processes what
     has landed and stops; otherwise it runs on ``processing_time`` triggers.
-    State grows with the number of vehicles: on a cluster, set
-    ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
     """
     sink = CleaningSink(sink_root)
     writer = (
-        first_arrival_per_vehicle(classify(events))
+        first_arrivals_and_counts(classify(events))
         .writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .outputMode("update")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start(), sink
