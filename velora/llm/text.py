@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 #: Bytes that part words: space and control white space.
 WHITE = np.isin(np.arange(256), [32, *range(9, 14)])
 #: Bytes that part words once punctuation is ignored: ASCII other than letters and digits.
@@ -57,6 +57,8 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
             yield batch.slice(low, high - low)
             low = high
+    # workers outlive their tasks: hand freed memory back before the next one
+    pa.default_memory_pool().release_unused()
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:
