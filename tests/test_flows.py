@@ -12,6 +12,7 @@ from comparing import normalise
 from velora.operators import cleaning, graph, profiling
 from velora.plans import batch, flows, incremental, landed, ledger
 from velora.schemas import GOLD
+from velora.sources import bronze
 from velora.sources.layers import read_layer
 from velora.sources.tables import landed_files, read_table
 from velora.streaming.windows import LateEventSplitter
@@ -198,3 +199,29 @@ def test_sale_dated_after_its_landing_does_not_move_the_watermark(spark, scratch
     late = {(r.sale_timestamp, r.reason) for r in spark.read.parquet(f"{scratch}/late").collect()}
     assert late == {("2099-01-01", "after landing"), ("2026-03-01", "late"), ("soon", "unreadable")}
     assert spark.read.parquet(f"{scratch}/on_time").count() == 2
+
+
+def test_dashboard_with_a_missing_layer(spark, small, scratch):
+    for name in ("sale_ledger", "model_totals"):
+        read_table(spark, small, name).write.parquet(f"{scratch}/only_{name}/{name}.parquet")
+    reports = {
+        name: {r.report for r in ledger.dashboard_refresh(spark, f"{scratch}/only_{name}").collect()}
+        for name in ("sale_ledger", "model_totals")
+    }
+    assert reports["sale_ledger"] == {"kpi", "revenue_by_model", "cars_by_model", "daily_revenue", "sales_by_country"}
+    assert reports["model_totals"] == {"kpi", "revenue_by_model", "cars_by_model"}
+    assert ledger.dashboard_refresh(spark, f"{scratch}/nothing").count() == 0
+
+
+def test_compacting_again_changes_nothing(spark, small, scratch):
+    report = landed.bronze_compaction(spark, small, f"{scratch}/bronze").collect()
+    batch_id = report[0].batch_id
+    files = landed_files(spark, small)
+    bronze.compact_documents(files.where(F.col("batch_id") == batch_id), f"{scratch}/bronze")
+    compact = spark.read.parquet(f"{scratch}/bronze")
+    parsed = landed.bronze_json_read(spark, small)
+    assert normalise(compact.select(parsed.columns).collect()) == normalise(parsed.collect())
+    rows = {r.batch_id: r["count"] for r in compact.groupBy("batch_id").count().collect()}
+    assert {r.batch_id: r.event_rows + r.corrupt_files for r in report} == {r.batch_id: rows.get(r.batch_id, 0) for r in report}
+    assert sum(r.files for r in report) == landed.bronze_file_inventory(spark, small).count()
+    assert len(compact.inputFiles()) == len(rows)

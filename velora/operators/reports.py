@@ -33,6 +33,37 @@ def dashboard_kpis(published: DataFrame, silver: DataFrame) -> DataFrame:
     ).select("*", flagged.scalar().alias("electric_share"))
 
 
+def dashboard_rows(gold: DataFrame, silver: DataFrame) -> DataFrame:
+    """All dashboard reports as rows (report, item, value, position).
+
+    The reports are the headline figures (``kpi``), ``revenue_by_model``,
+    ``cars_by_model``, ``daily_revenue`` and ``sales_by_country``. Positions are
+    given on the reports' own rows: one per figure, model, day or country.
+    """
+    names = ["total_revenue", "cars_sold", "models_count", "electric_share"]
+    figures = dashboard_kpis(gold, silver).select(*[F.col(c).cast("double") for c in names])
+    place = F.array_position(F.array(*map(F.lit, names)), F.col("item"))
+    rows = figures.unpivot([], names, "item", "value").select(
+        F.lit("kpi").alias("report"), "item", "value", place.cast("long").alias("position")
+    )
+    charts = {
+        "revenue_by_model": (gold, "model_name", "total_revenue"),
+        "cars_by_model": (gold, "model_name", "cars_sold"),
+        "daily_revenue": (daily_revenue(silver), "sale_date", "daily_revenue"),
+        "sales_by_country": (sales_by_country(silver), "country", "sales"),
+    }
+    for report, (table, item, value) in charts.items():
+        chart = table.select(F.col(item).cast("string").alias("item"), F.col(value).cast("double").alias("value"))
+        order = [F.col("item")] if report == "daily_revenue" else [F.col("value").desc(), F.col("item")]
+        position = F.row_number().over(Window.orderBy(*order)).cast("long")
+        rows = rows.unionByName(
+            chart.where("item IS NOT NULL AND value IS NOT NULL").select(
+                F.lit(report).alias("report"), "item", "value", position.alias("position")
+            )
+        )
+    return rows
+
+
 def ranked(gold: DataFrame, measure: str, rank_name: str) -> DataFrame:
     """Published models ranked by ``measure`` descending, ties by model name.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velora.functions.rules import sale_date, sale_time
-from velora.operators import aggregates, cleaning, files, graph, profiling, reports
+from velora.operators import aggregates, cleaning, files, graph, history, profiling, reports
 from velora.sources import bronze
 from velora.sources.layers import write_layer
 from velora.sources.tables import landed_files, read_table
@@ -110,6 +110,19 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.late_arrival_report(cleaning.passing_rows(events(spark, root)))
 
 
+def vehicle_sale_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write every state of each vehicle's sale record with its period of
+    validity to a history table (replaced all-or-nothing) and return its rows."""
+    target = out_root or f"{new_run_dir(spark, 'history')}/history"
+    commit = write_layer(history.version_history(cleaning.passing_rows(events(spark, root))), target)
+    return spark.read.parquet(f"{target}/{commit['version']}")
+
+
+def closed_month_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and cars sold per sale month and model, at the month's close and now."""
+    return history.month_restatement(cleaning.passing_rows(events(spark, root)))
+
+
 def linked_record_groups(spark: SparkSession, root: str) -> DataFrame:
     """Vehicles linked through shared vehicle or sale ids, with their group."""
     return graph.linked_record_groups(events(spark, root))
@@ -144,6 +157,13 @@ def bronze_corrupt_records(spark: SparkSession, root: str) -> DataFrame:
     return bronze.corrupt_files(landed_files(spark, root))
 
 
+def bronze_compaction(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Rewrite the landed files as a compact table and report each batch's contents."""
+    found = landed_files(spark, root)
+    compact = bronze.compact_documents(found, out_root or f"{new_run_dir(spark, 'compact')}/bronze")
+    return bronze.batch_contents(found, compact)
+
+
 def bronze_contract_check(spark: SparkSession, root: str) -> DataFrame:
     """Whether parsed raw rows carry the event contract."""
     parsed = bronze.drop_corrupt(bronze.parse_documents(landed_files(spark, root)))

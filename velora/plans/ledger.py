@@ -7,6 +7,8 @@ Parquet tables.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,6 +18,9 @@ from velora.sources.tables import read_table, table_path
 from velora.sources.workspace import path_exists
 
 
+log = logging.getLogger(__name__)
+
+
 def ledger(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sale_ledger")
 
@@ -84,6 +89,27 @@ def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Everything the dashboard shows: headline figures and four charts, one row per item.
+
+    A missing layer counts as empty, and so does a chart whose columns are
+    missing. The first 20 rows of each layer are logged as a preview. Without
+    any data the log says so and there are no rows.
+    """
+    layers = {
+        "aggregate": _or_empty(spark, root, "model_totals", GOLD),
+        "cleaned sales": _or_empty(spark, root, "sale_ledger", SILVER),
+    }
+    previews = {name: reports.preview(layer, 20).collect() for name, layer in layers.items()}
+    for name, rows in previews.items():
+        log.info("%s, first rows: %s", name, rows)
+    shown = reports.dashboard_rows(aggregates.resolve_gold(*layers.values(), GOLD), layers["cleaned sales"])
+    if not any(previews.values()):
+        log.warning("no data: both layers under %s are empty or missing", root)
+        return shown.limit(0)
+    return shown
+
+
 def revenue_by_model(spark: SparkSession, root: str) -> DataFrame:
     return reports.revenue_by_model(published(spark, root))
 
