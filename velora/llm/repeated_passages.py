@@ -8,7 +8,9 @@ is extended word by word to the right and left.
 
 Suffixes are first sorted and compared inside each task. Of those that agree in
 all words in view only one travels on, so a passage that many documents share
-doesn't gather in one place.
+doesn't gather in one place. Where very many documents share a gram amid
+different words, their stretches of 50 words around it are dealt out by hash and
+matched there.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ GRAM = 25
 VIEW = LEAST_WORDS - GRAM
 #: Suffixes that a task compares before it passes them on.
 RUN_SUFFIXES = 400_000
-#: Suffixes of one gram that are held from one batch to the next.
+#: Suffixes of one gram that a task holds from batch to batch; beyond it they are compared by a further shuffle.
 MOST_HELD = 50_000
 
 SUFFIX = "gram long, right binary, left binary, doc_id long, word int, words int, start int, end int"
@@ -122,23 +124,40 @@ class Suffixes:
         _, group, size = np.unique(self.gram, return_inverse=True, return_counts=True)
         rows = np.flatnonzero(size[group] > 2)
         part = self[rows]
-        ahead, behind = (_prefix_hashes(view) for view in (part.right, part.left))
         found = [(np.zeros(0, np.int64),) * 3]
-        for before in range(VIEW + 1):
-            inside = (part.word >= before) & (part.words - part.word - GRAM >= VIEW - before)
-            fits = np.flatnonzero(inside)
-            if not len(fits):
-                continue
-            key = mix(part.gram[fits].view(np.uint64) ^ mix(behind[before][fits])) ^ ahead[VIEW - before][fits]
+        for fits, key, start in part.stretches():
             order = np.argsort(key, kind="stable")
             first = np.flatnonzero(np.r_[True, key[order][1:] != key[order][:-1]])
             docs = part.doc[fits[order]]
             shared = np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first)
-            hit = fits[order[np.repeat(shared, np.diff(np.r_[first, len(order)]))]]
-            start = part.word[hit] - before
-            found.append((rows[hit], start, start + LEAST_WORDS))
+            hit = order[np.repeat(shared, np.diff(np.r_[first, len(order)]))]
+            found.append((rows[fits[hit]], start[hit], start[hit] + LEAST_WORDS))
         return tuple(np.concatenate(x) for x in zip(*found))
 
+    def stretches(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(row, hash, start) of the stretches of LEAST_WORDS around the grams, by the number of words before the gram."""
+        ahead, behind = (_prefix_hashes(view) for view in (self.right, self.left))
+        for before in range(VIEW + 1):
+            rows = np.flatnonzero((self.word >= before) & (self.words - self.word - GRAM >= VIEW - before))
+            if len(rows):
+                key = mix(self.gram[rows].view(np.uint64) ^ mix(behind[before][rows])) ^ ahead[VIEW - before][rows]
+                yield rows, key, self.word[rows] - before
+
+    def stretch_batches(self) -> Iterator[pa.RecordBatch]:
+        """The stretches, to be matched with those of other batches.
+
+        Of a stretch that several documents here share, all places are matches
+        already; its first and last document stand for it.
+        """
+        for rows, key, start in self.stretches():
+            order = np.lexsort((self.doc[rows], key))
+            rows, key, start = rows[order], key[order], start[order]
+            new = key[1:] != key[:-1]
+            first, last = np.flatnonzero(np.r_[True, new]), np.flatnonzero(np.r_[new, True])
+            shared = np.repeat(self.doc[rows[first]] != self.doc[rows[last]], last - first + 1)
+            stands = np.r_[True, new] | np.r_[new, True] | ~shared
+            yield _places(self.doc[rows[stands]], start[stands], start[stands] + LEAST_WORDS, key[stands].view(np.int64))
+
     @staticmethod
     def _common(view: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         differ = view[a] != view[b]
@@ -156,9 +175,19 @@ class Suffixes:
 
     def match_batch(self) -> pa.RecordBatch:
         rows, start, end = (np.concatenate(x) for x in zip(self.matches(), self.crowded_matches()))
-        kinds = (pa.int64(), pa.binary(), pa.binary(), None, pa.int32(), pa.int32())
-        empty = [pa.nulls(len(rows), k) if k else pa.array(self.doc[rows]) for k in kinds]
-        return pa.RecordBatch.from_arrays([*empty, start.astype(np.int32), end.astype(np.int32)], _NAMES)
+        doc = self.doc[rows]
+        order = np.lexsort((end, start, doc))
+        doc, start, end = doc[order], start[order], end[order]
+        new = np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1]) | (end[1:] != end[:-1])][: len(doc)]
+        return _places(doc[new], start[new], end[new])
+
+
+def _places(doc: np.ndarray, start: np.ndarray, end: np.ndarray, stretch: np.ndarray | None = None) -> pa.RecordBatch:
+    """Places in documents as rows of SUFFIX; ``gram`` holds the hash of a stretch that is yet to be matched."""
+    gram = pa.nulls(len(doc), pa.int64()) if stretch is None else pa.array(stretch)
+    view, word = pa.nulls(len(doc), pa.binary()), pa.nulls(len(doc), pa.int32())
+    columns = [gram, view, view, pa.array(doc), word, word, start.astype(np.int32), end.astype(np.int32)]
+    return pa.RecordBatch.from_arrays(columns, _NAMES)
 
 
 def _prefix_hashes(view: np.ndarray) -> list[np.ndarray]:
@@ -212,46 +241,58 @@ def _select(batches) -> Iterator[pa.RecordBatch]:
         yield from flush(held)
 
 
-def _compare(batches) -> Iterator[pa.RecordBatch]:
+def _compare(most_held: int):
     """Matches among sorted suffixes; matches found before pass through."""
-    tail: Suffixes | None = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        done = batch.column("end").is_valid()
-        yield batch.filter(done)
-        batch = batch.filter(batch.column("end").is_null())
-        if not batch.num_rows:
-            continue
-        columns = {c: batch.column(c) for c in ("gram", "doc_id", "word", "words")}
-        gram, doc, word, words = (c.to_numpy() for c in columns.values())
-        run = Suffixes(gram, _matrix(batch.column("right")), _matrix(batch.column("left")), doc, word, words)
-        if tail is not None:
-            run = _joined([tail, run])
-        yield run.match_batch()
-        # suffixes of the last gram may match what follows; of very many, the last are its neighbours
-        tail = run[np.flatnonzero(run.gram == run.gram[-1])[-MOST_HELD:]]
-
-
-def find_repeats(docs: DataFrame) -> DataFrame:
+
+    def run_task(batches) -> Iterator[pa.RecordBatch]:
+        tail: Suffixes | None = None
+        crowded = None
+        for batch in batches:
+            yield batch.filter(batch.column("end").is_valid())
+            batch = batch.filter(batch.column("end").is_null())
+            if not batch.num_rows:
+                continue
+            gram, doc, word, words = (batch.column(c).to_numpy() for c in ("gram", "doc_id", "word", "words"))
+            run = Suffixes(gram, _matrix(batch.column("right")), _matrix(batch.column("left")), doc, word, words)
+            if tail is not None:
+                run = _joined([tail, run])
+            yield run.match_batch()
+            if crowded is not None:
+                yield from run[run.gram == crowded].stretch_batches()
+            # suffixes of the last gram may match what follows
+            last = run.gram[-1]
+            tail = run[run.gram == last]
+            if last != crowded and len(tail.gram) > most_held:
+                yield from tail.stretch_batches()
+                crowded = last
+            if last == crowded:
+                tail = None
+
+    return run_task
+
+
+def find_repeats(docs: DataFrame, most_held: int = MOST_HELD) -> DataFrame:
     """(doc_id, start, end): stretches of words that other documents hold too, 50 words or more.
 
     ``docs`` has doc_id and text; other columns are ignored, as are rows without
     a doc_id. Words are runs of characters between white space, counted from 0;
     ``end`` is exclusive. Overlapping matches are joined. A NULL text or one of
     fewer than 50 words has no repeats, nor do repeats inside one document count.
+    ``most_held`` bounds the memory of a task and does not change the result.
     """
     docs = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
     )
-    matches = (
+    places = (
         docs.mapInArrow(_select, SUFFIX)
         .repartition(F.coalesce("gram", F.xxhash64("doc_id", "start")))
         .sortWithinPartitions("gram", "right", "left", "doc_id", "word")
-        .mapInArrow(_compare, SUFFIX)
-        .select("doc_id", "start", "end")
-        .distinct()
+        .mapInArrow(_compare(most_held), SUFFIX)
+        .select("gram", "doc_id", "start", "end")
     )
+    alike = Window.partitionBy(F.coalesce("gram", F.xxhash64("doc_id", "start", "end")))
+    shared = F.min("doc_id").over(alike) < F.max("doc_id").over(alike)
+    matches = places.withColumn("shared", F.col("gram").isNull() | shared).where("shared").select("doc_id", "start", "end")
     order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     fresh = F.when(F.col("start") <= reached, 0).otherwise(1)
