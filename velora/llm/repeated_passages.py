@@ -6,9 +6,9 @@ suffix with 25 of its words ahead, whatever surrounds it. The suffixes are
 sorted, each is compared with its neighbours from other documents, and a match
 is extended word by word to the right and left.
 
-Suffixes are first sorted and compared inside each task. Of those that agree in
-all words in view only one travels on, so a passage that many documents share
-doesn't gather in one place. Where very many documents share a gram amid
+Suffixes are first sorted and compared inside each task. Where several documents
+agree there in all words in view, two suffixes travel on for all of them, so a
+passage that many documents share doesn't gather in one place. Where very many documents share a gram amid
 different words, their stretches of 50 words around it are dealt out by hash and
 matched there.
 """
@@ -163,10 +163,18 @@ class Suffixes:
         differ = view[a] != view[b]
         return np.where(differ.any(axis=1), differ.argmax(axis=1), VIEW)
 
-    def distinct(self) -> Suffixes:
-        """One of each set of suffixes that agree in all words in view."""
+    def unsettled(self) -> Suffixes:
+        """The suffixes to compare with those of other tasks.
+
+        Where several documents here agree in all words in view, all places are
+        matches already; the first and last suffix stand for them. Places that
+        only one document holds may all match elsewhere.
+        """
         new = (self.gram[1:] != self.gram[:-1]) | (self.right[1:] != self.right[:-1]).any(axis=1)
-        return self[np.r_[True, new | (self.left[1:] != self.left[:-1]).any(axis=1)]]
+        new |= (self.left[1:] != self.left[:-1]).any(axis=1)
+        first, last = np.flatnonzero(np.r_[True, new]), np.flatnonzero(np.r_[new, True])
+        shared = np.repeat(self.doc[first] != self.doc[last], last - first + 1)
+        return self[np.r_[True, new] | np.r_[new, True] | ~shared]
 
     def batch(self) -> pa.RecordBatch:
         none = pa.nulls(len(self.gram), pa.int32())
@@ -228,7 +236,7 @@ def _select(batches) -> Iterator[pa.RecordBatch]:
         run = _joined(held).sorted()
         if len(run.gram):
             yield run.match_batch()
-            yield run.distinct().batch()
+            yield run.unsettled().batch()
 
     held, size = [], 0
     for block in blocks(batches):
