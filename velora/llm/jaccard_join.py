@@ -14,9 +14,9 @@ it twice, each time without losing a linked pair:
    boundary document is copied to a neighbouring region. Regions are divided
    again until they are small, then compared exactly.
 
-Equal sets are compared once. Components too large for one task are cut into
-blocks, and every pair of blocks is joined. Frequencies only order the pivots:
-they change the speed, never the result.
+Equal sets are compared once. Regions and components too large for one task are
+cut into blocks, and every pair of blocks is joined. Frequencies only order the
+pivots: they change the speed, never the result.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velora.llm.text import blocks, hash_ngrams, hash_words, lower_ascii, mix, sorted_groups, text_bytes
@@ -38,6 +38,8 @@ from velora.sources.workspace import ensure_checkpoint_dir
 FREQUENT_SHINGLES = 1 << 18
 #: Hash buckets of a set's sketch. Two sets differ by the difference of their counts at least.
 SKETCH_BUCKETS = 256
+#: Sets in one block of a shingle region; larger regions are compared block by block.
+REGION_SETS = 20_000
 #: Shingles in one task's share of a component; larger components are joined block by block.
 COMPONENT_SHINGLES = 2_000_000
 #: Documents of a region that are compared directly.
@@ -139,29 +141,60 @@ def _pivot_rows(words: int, percent: int, frequent: np.ndarray, rank: np.ndarray
     return run
 
 
-def _shared_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Members (region, set_key) of regions with several sets; regions with equal members count once."""
-    held = [np.zeros(0, np.int64)] * 2
-    seen: set[int] = set()
-    for batch in chain(batches, [None]):
-        if batch is None:
-            (shingle, key), held = held, held
-        else:
-            rows = [np.concatenate([h, batch.column(c).to_numpy()]) for h, c in zip(held, ("shingle", "set_key"))]
-            last = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0
-            (shingle, key), held = [r[:last] for r in rows], [r[last:] for r in rows]
-        if not len(shingle):
-            continue
-        starts = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
-        sizes = np.diff(np.r_[starts, len(shingle)])
-        region = mix(np.add.reduceat(mix(key.view(np.uint64)), starts) + sizes.astype(np.uint64)).view(np.int64)
-        fresh = np.zeros(len(starts), bool)
-        for k in np.flatnonzero(sizes > 1).tolist():
-            if (name := int(region[k])) not in seen:
-                seen.add(name)
-                fresh[k] = True
-        inside = np.repeat(fresh, sizes)
-        yield pa.RecordBatch.from_arrays([np.repeat(region, sizes)[inside], key[inside]], ["region", "set_key"])
+def _shared_regions(region_sets: int):
+    """Members (region, set_key, pieces) of regions with several sets; regions with equal members count once.
+
+    ``pieces`` is the number of blocks of ``region_sets`` sets that the region is cut into.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64)] * 2
+        seen: set[int] = set()
+        for batch in chain(batches, [None]):
+            if batch is None:
+                (shingle, key), held = held, held
+            else:
+                rows = [np.concatenate([h, batch.column(c).to_numpy()]) for h, c in zip(held, ("shingle", "set_key"))]
+                last = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0
+                (shingle, key), held = [r[:last] for r in rows], [r[last:] for r in rows]
+            if not len(shingle):
+                continue
+            starts = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
+            sizes = np.diff(np.r_[starts, len(shingle)])
+            region = mix(np.add.reduceat(mix(key.view(np.uint64)), starts) + sizes.astype(np.uint64)).view(np.int64)
+            fresh = np.zeros(len(starts), bool)
+            for k in np.flatnonzero(sizes > 1).tolist():
+                if (name := int(region[k])) not in seen:
+                    seen.add(name)
+                    fresh[k] = True
+            inside = np.repeat(fresh, sizes)
+            pieces = np.repeat(-(-sizes // region_sets), sizes)
+            yield pa.RecordBatch.from_arrays(
+                [np.repeat(region, sizes)[inside], key[inside], pieces[inside]], ["region", "set_key", "pieces"]
+            )
+
+    return run
+
+
+def block_pairs() -> Column:
+    """One row for each pair of blocks that a set of a region in ``pieces`` blocks takes part in."""
+    part = F.expr("pmod(xxhash64(set_key), pieces)")
+    return F.explode(
+        F.transform(
+            F.expr("sequence(0L, pieces - 1)"),
+            lambda other: F.xxhash64("region", F.least(part, other), F.greatest(part, other)),
+        )
+    )
+
+
+def shingle_regions(pivots: DataFrame, region_sets: int) -> DataFrame:
+    """(region, set_key, pieces) of the sets that share a shingle among ``pivots`` (shingle, set_key)."""
+    return (
+        pivots.repartition("shingle")
+        .sortWithinPartitions("shingle")
+        .mapInArrow(_shared_regions(region_sets), "region long, set_key long, pieces long")
+        .distinct()
+    )
 
 
 def _compare_sketches(percent: int):
@@ -257,7 +290,9 @@ def _join_components(words: int, percent: int):
     return run
 
 
-def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, words: int = 5, percent: int = 80, region_sets: int = REGION_SETS
+) -> DataFrame:
     """Components of documents whose shingle sets overlap by ``percent`` or more.
 
     ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored.
@@ -265,6 +300,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     the smallest doc_id reachable through links, the document itself included.
     A document without words (or a NULL text) links with nothing; a row with a
     NULL doc_id keeps a NULL component_id unless it links with others.
+    ``region_sets`` bounds the memory of a task and does not change the result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -285,16 +321,13 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         .groupBy("set_key")
         .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.min("sketch").alias("sketch"))
     )
-    regions = (
-        docs.select("text")
-        .mapInArrow(_pivot_rows(words, percent, frequent[by_value], rank), "shingle long, set_key long")
-        .repartition("shingle")
-        .sortWithinPartitions("shingle")
-        .mapInArrow(_shared_regions, "region long, set_key long")
-        .distinct()
+    pivots = docs.select("text").mapInArrow(
+        _pivot_rows(words, percent, frequent[by_value], rank), "shingle long, set_key long"
     )
     links = (
-        regions.join(sets.drop("doc_id"), "set_key")
+        shingle_regions(pivots, region_sets)
+        .join(sets.drop("doc_id"), "set_key")
+        .select(block_pairs().alias("region"), "set_key", "n", "sketch")
         .repartition("region")
         .sortWithinPartitions("region")
         .mapInArrow(_compare_sketches(percent), "a long, b long")
@@ -303,17 +336,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 
     members = sets.select("set_key", "doc_id", "n").join(candidates, "set_key")
     pieces = members.groupBy("region").agg(F.ceil(F.sum("n") / COMPONENT_SHINGLES).alias("pieces"))
-    part = F.expr("pmod(xxhash64(set_key), pieces)")
-    placed = members.join(pieces, "region").select(
-        "doc_id",
-        "set_key",
-        F.explode(
-            F.transform(
-                F.expr("sequence(0L, pieces - 1)"),
-                lambda other: F.xxhash64("region", F.least(part, other), F.greatest(part, other)),
-            )
-        ).alias("region"),
-    )
+    placed = members.join(pieces, "region").select("doc_id", "set_key", block_pairs().alias("region"))
     verified = (
         docs.join(placed, "doc_id")
         .select("region", "set_key", "text")
