@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from velora.sources.tables import read_table
 
-#: Known licence sentences by identifier, as licences and notices word them.
+#: Known licence sentences by identifier, as licences and notices word them, in the parts that SENTENCE_END leaves.
 SENTENCES = {
     "mit-named": ["Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License."],
     "mit-grant": [
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
+    ],
+    "mit-notice": [
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."
     ],
     "as-is": [
         "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."
@@ -28,13 +31,17 @@ SENTENCES = {
     "apache-grant": [
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."
     ],
-    "apache-copy": ["You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
+    "apache-copy": [
+        "You may obtain a copy of the License at",
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+    ],
     "gpl3-named": [
         "This work is licensed under the GNU General Public License, version 3.",
         "Licensed under the GNU General Public License, version 3.",
     ],
     "gpl-free": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
     ],
     "gpl-hope": [
         "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
@@ -50,7 +57,7 @@ SENTENCES = {
 #: Licence rules: (licence, identifiers that follow each other among the known sentences of a text).
 RULES = [
     ("MIT", ["mit-named"]),
-    ("MIT", ["mit-grant", "as-is"]),
+    ("MIT", ["mit-grant", "mit-notice", "as-is"]),
     ("Apache-2.0", ["apache-named"]),
     ("Apache-2.0", ["apache-grant", "apache-copy"]),
     ("GPL-3.0-only", ["gpl3-named"]),
@@ -61,7 +68,9 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-named"]),
 ]
 
-SENTENCE_END = r"(?<=[.!?])\s+|\n\s*\n"
+#: A colon ends a sentence too, and a line that holds only comment marks counts as blank.
+#: The MIT grant may follow a copyright line without a full stop.
+SENTENCE_END = r"(?<=[.!?:])\s+|\n[^a-zA-Z0-9\n]*\n\s*|\s+(?=Permission is hereby granted,)"
 LINE_OR_SENTENCE_END = r"(?<=[.!?])\s+|\n"
 
 
