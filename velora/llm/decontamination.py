@@ -21,8 +21,10 @@ from velora.llm.text import NOT_ALNUM, blocks, hash_ngrams, hash_words, lower_as
 from velora.sources.tables import read_table
 
 SEED_WORDS = 3
-#: A seed is rare if at most this share of the documents has it, or if it is among its item's rarer half.
+#: A seed is rare if at most this share of the documents has it, or if it is the rarest of its stretch.
 RARE_SHARE = 1e-4
+#: Neighbouring seeds of an item of which one is always kept, so that a copy of any part of the item has seeds.
+SEED_STRETCH = 2
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 #: Alignment score per word of the item from which a passage counts as a copy.
 LEAK_SCORE = 0.5
@@ -59,13 +61,14 @@ class Seeds:
         self.lengths = sorted({min(self.n, len(w)) for w in self.items if len(w)}, reverse=True)
 
     def rare(self, documents: np.ndarray, limit: float) -> Seeds:
-        """Keep the seeds found in ``limit`` documents at most and the rarer half of each item's."""
-        order = np.lexsort((self.position, documents, self.item))
-        first = np.searchsorted(self.item[order], self.item[order])
-        size = np.bincount(self.item, minlength=len(self.items))[self.item[order]]
-        half = np.zeros(len(order), bool)
-        half[order] = 2 * (np.arange(len(order)) - first) < size
-        keep = half | (documents <= limit)
+        """Keep the seeds found in ``limit`` documents at most and the rarest of each stretch of an item."""
+        stretch = self.position // SEED_STRETCH
+        order = np.lexsort((self.hashes, documents, stretch, self.item))
+        item, stretch = self.item[order], stretch[order]
+        rarest = np.zeros(len(order), bool)
+        rarest[order[:1]] = True
+        rarest[order[1:]] = (item[1:] != item[:-1]) | (stretch[1:] != stretch[:-1])
+        keep = rarest | (documents <= limit)
         self.item, self.position = self.item[keep], self.position[keep]
         self._sort(self.hashes[keep])
         return self
