@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 
 from velora.sources.tables import read_table
 
+
+def _named(name: str) -> list[str]:
+    return [f"{lead} under the {name}." for lead in ("Licensed", "Released", "This project is licensed", "This work is licensed")]
+
+
+def _gnu(name: str, version: str) -> list[str]:
+    """The grant of a GNU licence; a colon may part it from its first words."""
+    grant = f"you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version."
+    return [grant, f"This program is free software; {grant}", f"This library is free software; {grant}"]
+
+
 #: Known licence sentences by identifier, as licences and notices word them, in the parts that SENTENCE_END leaves.
 SENTENCES = {
     "mit-named": ["Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License."],
@@ -46,6 +57,24 @@ SENTENCES = {
     "gpl-hope": [
         "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
     ],
+    "gpl2-named": _named("GNU General Public License, version 2"),
+    "gpl2-free": _gnu("GNU General Public License", "2"),
+    "lgpl21-free": _gnu("GNU Lesser General Public License", "2.1"),
+    "lgpl3-free": _gnu("GNU Lesser General Public License", "3"),
+    "agpl3-free": _gnu("GNU Affero General Public License", "3"),
+    "bsd2-named": _named("BSD 2-Clause License"),
+    "bsd3-named": _named("BSD 3-Clause License"),
+    "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
+    "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."],
+    "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."],
+    "bsd-names": ["nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
+    "bsd-as-is": ["AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."],
+    "mpl2-named": _named("Mozilla Public License 2.0"),
+    "mpl-terms": ["This Source Code Form is subject to the terms of the Mozilla Public License, v."],
+    "mpl2-copy": [f"If a copy of the MPL was not distributed with this file, You can obtain one at {p}://mozilla.org/MPL/2.0/." for p in ("http", "https")],
+    "cc0-named": ["CC0 1.0 Universal", "Licensed under CC0 1.0."],
+    "unlicense": ["This is free and unencumbered software released into the public domain."],
+    "rights-reserved": ["All rights reserved."],
     "isc-grant": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ],
@@ -62,6 +91,20 @@ RULES = [
     ("Apache-2.0", ["apache-grant", "apache-copy"]),
     ("GPL-3.0-only", ["gpl3-named"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-hope"]),
+    ("GPL-2.0-only", ["gpl2-named"]),
+    ("GPL-2.0-or-later", ["gpl2-free"]),
+    ("LGPL-2.1-or-later", ["lgpl21-free"]),
+    ("LGPL-3.0-or-later", ["lgpl3-free"]),
+    ("AGPL-3.0-or-later", ["agpl3-free"]),
+    ("BSD-2-Clause", ["bsd2-named"]),
+    ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-as-is"]),
+    ("BSD-3-Clause", ["bsd3-named"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "bsd-as-is"]),
+    ("MPL-2.0", ["mpl2-named"]),
+    ("MPL-2.0", ["mpl-terms", "mpl2-copy"]),
+    ("CC0-1.0", ["cc0-named"]),
+    ("Unlicense", ["unlicense"]),
+    ("All rights reserved", ["rights-reserved"]),
     ("ISC", ["isc-grant"]),
     ("CC-BY-4.0", ["cc-by-named"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-named"]),
@@ -69,8 +112,8 @@ RULES = [
 ]
 
 #: A colon ends a sentence too, and a line that holds only comment marks counts as blank.
-#: The MIT grant may follow a copyright line without a full stop.
-SENTENCE_END = r"(?<=[.!?:])\s+|\n[^a-zA-Z0-9\n]*\n\s*|\s+(?=Permission is hereby granted,)"
+#: Some known parts follow names without a full stop.
+SENTENCE_END = r"(?<=[.!?:])\s+|\n[^a-zA-Z0-9\n]*\n\s*|\s+(?=Permission is hereby granted,|(?i:all\W+rights\W+reserved|nor\W+the\W+names\W+of|and\W+any\W+express\W+or\W+implied))"
 LINE_OR_SENTENCE_END = r"(?<=[.!?])\s+|\n"
 
 
