@@ -86,8 +86,8 @@ def deduplicate_raw_by_vin(events: DataFrame) -> DataFrame:
 
 def clean_events(events: DataFrame) -> DataFrame:
     """Validated, deduplicated events: the eight event fields, price as a double."""
-    kept = deduplicate_by_vin(passing_rows(events.select(*EVENT_FIELDS)))
-    return kept.select(*EVENT_FIELDS)
+    typed = events.select(*EVENT_FIELDS).withColumn("is_electric", F.col("is_electric").try_cast("boolean"))
+    return deduplicate_by_vin(passing_rows(typed)).select(*EVENT_FIELDS)
 
 
 def rule_failed(price_col: str = "price") -> Column:

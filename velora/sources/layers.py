@@ -16,26 +16,28 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from velora.sources.workspace import list_names, read_text_file, write_text_file
+from velora.sources.workspace import delete_folder, read_text_file, replace_text_file, write_text_file
 
 COMMITS = "_commits"
+HINT = "latest"
 
 
-def _commit_numbers(spark: SparkSession, root: str) -> list[int]:
-    nums = []
-    for name in list_names(spark, f"{root}/{COMMITS}"):
-        if name.endswith(".json") and name[:-5].isdigit():
-            nums.append(int(name[:-5]))
-    return sorted(nums)
+def _commit_path(root: str, number: int) -> str:
+    return f"{root}/{COMMITS}/{number:012d}.json"
 
 
 def current_version(spark: SparkSession, root: str) -> dict | None:
-    """The latest commit of a layer, or None when nothing was committed."""
+    """The latest commit of a layer, or None when nothing was committed.
+
+    A hint file names a recent commit, and the search goes on from there, so
+    its cost doesn't grow with the number of commits.
+    """
     root = root.rstrip("/")
-    nums = _commit_numbers(spark, root)
-    if not nums:
-        return None
-    text = read_text_file(spark, f"{root}/{COMMITS}/{nums[-1]:012d}.json")
+    hint = read_text_file(spark, f"{root}/{COMMITS}/{HINT}")
+    number = int(hint) if hint and hint.isdigit() else 0
+    text = read_text_file(spark, _commit_path(root, number))
+    while text and (later := read_text_file(spark, _commit_path(root, number + 1))):
+        number, text = number + 1, later
     return json.loads(text) if text else None
 
 
@@ -50,13 +52,33 @@ def write_layer(df: DataFrame, root: str, **info) -> dict:
     version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(f"{root}/{version}")
     while True:
-        nums = _commit_numbers(spark, root)
-        seq = (nums[-1] + 1) if nums else 0
-        commit = {"version": version, "sequence": seq, **info}
-        if write_text_file(spark, f"{root}/{COMMITS}/{seq:012d}.json", json.dumps(commit)):
+        latest = current_version(spark, root)
+        number = latest["sequence"] + 1 if latest else 0
+        commit = {"version": version, "sequence": number, **info}
+        if write_text_file(spark, _commit_path(root, number), json.dumps(commit)):
+            replace_text_file(spark, f"{root}/{COMMITS}/{HINT}", str(number))
             return commit
 
 
+class LayerWriter:
+    """Replaces a layer again and again in one run, and deletes its own versions once they are old.
+
+    The newest ``keep`` versions stay, so readers have that many writes' time to
+    finish. Versions of other runs are never touched.
+    """
+
+    def __init__(self, root: str, keep: int = 10):
+        self.root, self.keep = root.rstrip("/"), keep
+        self._written: list[str] = []
+
+    def write(self, df: DataFrame, **info) -> dict:
+        commit = write_layer(df, self.root, **info)
+        self._written.append(commit["version"])
+        if len(self._written) > self.keep:
+            delete_folder(df.sparkSession, f"{self.root}/{self._written.pop(0)}")
+        return commit
+
+
 def read_layer(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The committed rows of a layer.
 

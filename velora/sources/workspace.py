@@ -9,8 +9,12 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+#: Option of Hadoop file systems that create a file only where none exists, in one step.
+CONDITIONAL_CREATE = "fs.option.create.conditional.overwrite"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session's settings."""
@@ -66,24 +70,59 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small control file whole, or not at all.
+    """Create a small control file whole, or not at all; tells whether this call created it.
 
-    The text goes to a uniquely named sibling first and is renamed to the
-    target, a single metadata operation on Hadoop file systems. An existing
-    target is never replaced; the return value says whether this call won.
+    An existing target is never replaced. Object stores that can create a file
+    on condition that it doesn't exist do so; elsewhere the text goes to a
+    sibling first, which is renamed without overwriting.
     """
     fs, hpath = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, False)
+    if fs.exists(hpath):
+        return False
+    data = bytearray(text.encode("utf-8"))
+    if fs.hasPathCapability(hpath, CONDITIONAL_CREATE):
+        try:
+            out = fs.createFile(hpath).recursive().opt(CONDITIONAL_CREATE, True).build()
+            out.write(data)
+            out.close()
+            return True
+        except Py4JJavaError:
+            if fs.exists(hpath):
+                return False
+            raise
+    sibling = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    _write(fs, sibling, data)
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(context.makeQualified(sibling), context.makeQualified(hpath), overwrite)
+        return True
+    except Py4JJavaError:
+        fs.delete(sibling, False)
+        if fs.exists(hpath):
+            return False
+        raise
+
+
+def _write(fs, hpath, data: bytearray) -> None:
+    out = fs.create(hpath, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(data)
     finally:
         out.close()
-    if fs.exists(hpath) or not fs.rename(tmp, hpath):
-        fs.delete(tmp, False)
-        return False
-    return True
+
+
+def replace_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that only speeds up reading; a reader may find it half written."""
+    fs, hpath = _fs_and_path(spark, path)
+    _write(fs, hpath, bytearray(text.encode("utf-8")))
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
