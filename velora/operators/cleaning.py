@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from velora.functions.rules import (
     EVENT_FIELDS,
+    nulls_last_order,
     price_value,
     required_fields_present,
     valid_price,
@@ -69,11 +70,6 @@ def passing_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def deduplicate_by_vin(passing: DataFrame, with_landing: bool = False) -> DataFrame:
-    """Keep one validated row per exact ``vin_number`` (price already a double)."""
-    return first_per_key(passing, ["vin_number"], keep_order(with_landing, "price"))
-
-
 def deduplicate_raw_by_vin(events: DataFrame) -> DataFrame:
     """One unvalidated landed row per exact ``vin_number`` (NULL is one group).
 
@@ -84,10 +80,16 @@ def deduplicate_raw_by_vin(events: DataFrame) -> DataFrame:
     return first_per_key(events, ["vin_number"], order)
 
 
-def clean_events(events: DataFrame) -> DataFrame:
-    """Validated, deduplicated events: the eight event fields, price as a double."""
-    typed = events.select(*EVENT_FIELDS).withColumn("is_electric", F.col("is_electric").try_cast("boolean"))
-    return deduplicate_by_vin(passing_rows(typed)).select(*EVENT_FIELDS)
+def clean_events(events: DataFrame, *carried: str, tiebreak: tuple[str, ...] = ()) -> DataFrame:
+    """Validated, deduplicated events: the eight event fields, price as a double, and the ``carried`` columns.
+
+    Events equal in all fields compete by the ``tiebreak`` columns, lowest first.
+    """
+    typed = events.select(*EVENT_FIELDS, *carried, *tiebreak).withColumn(
+        "is_electric", F.col("is_electric").try_cast("boolean")
+    )
+    order = keep_order(price_col="price") + nulls_last_order(tiebreak)
+    return first_per_key(passing_rows(typed), ["vin_number"], order).select(*EVENT_FIELDS, *carried)
 
 
 def rule_failed(price_col: str = "price") -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,3 +42,29 @@ def landing_batch_audit(batches: DataFrame, *landed: DataFrame) -> DataFrame:
         got.alias("landed"),
         (F.col("files_planned") - got).alias("missing"),
     )
+
+
+def json_type(value: Column) -> Column:
+    """The type of a JSON value given as text: string, number, boolean, null, object or array."""
+    first = F.substring(value, 1, 1)
+    return (
+        F.when(first == '"', "string").when(first == "{", "object").when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean").when(first == "n", "null").otherwise("number")
+    )
+
+
+def other_field_counts(parsed: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Per field outside the event schema and type of its value: parsed events with it, and cleaned sales with it.
+
+    Both tables carry ``other_fields`` as ``sources.bronze.parse_events`` gives them.
+    """
+
+    def fields(rows: DataFrame) -> DataFrame:
+        return rows.select(F.explode("other_fields").alias("field_name", "value"))
+
+    kept = fields(cleaned).withColumn("kept", F.lit(1))
+    return (
+        fields(parsed).withColumn("kept", F.lit(0)).union(kept)
+        .groupBy("field_name", json_type(F.col("value")).alias("json_type"))
+        .agg(F.count_if(F.col("kept") == 0).alias("events"), F.sum("kept").alias("cleaned_sales"))
+    )

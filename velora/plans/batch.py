@@ -39,7 +39,7 @@ STAGES = ("gate", "parse", "contract", "silver", "gold", "publish")
 
 @dataclass
 class RunReport:
-    """What one run of the batch flow did."""
+    """What one run of the batch flow did; ``staged`` is the folder of the parsed rows."""
 
     ran: bool
     corrupt_records: int = 0
@@ -49,6 +49,7 @@ class RunReport:
     removed_before_aggregation: int = 0
     gold_rows: int = 0
     publish: dict | None = None
+    staged: str | None = None
 
 
 def run_time_literal(run_time: dt.datetime | None = None):
@@ -63,9 +64,14 @@ def stamp(df: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
 
 
 def to_silver_rows(events: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
-    """Cleaned sales in the layer's column order, with the run's processing time."""
-    kept = clean_events(events)
-    return stamp(kept, run_time).select(*[f.name for f in SILVER.fields])
+    """Cleaned sales in the layer's column order, with the run's processing time.
+
+    Rows parsed from files keep their fields outside the event schema.
+    """
+    if bronze.OTHER_FIELDS not in events.columns:
+        return stamp(clean_events(events), run_time).select(*SILVER.names)
+    kept = clean_events(events, bronze.OTHER_FIELDS, tiebreak=("path", "position"))
+    return stamp(kept, run_time).select(*SILVER.names, bronze.OTHER_FIELDS)
 
 
 def write_silver(events: DataFrame, silver_root: str, run_time: dt.datetime | None = None) -> dict:
@@ -76,7 +82,7 @@ def write_silver(events: DataFrame, silver_root: str, run_time: dt.datetime | No
     """
     reason = rule_failed()
     raw = Observation("raw_funnel")
-    observed = events.select(*EVENT_FIELDS).observe(
+    observed = events.observe(
         raw,
         F.count(F.lit(1)).alias("input_count"),
         F.count_if(reason == "price").alias("removed_by_price"),
@@ -159,7 +165,7 @@ def full_batch_run(
         F.col("sale_id").isNotNull() | F.col("vin_number").isNotNull()
         | F.col("model_name").isNotNull() | F.col("price").isNotNull()
     )
-    parsed = bronze.parse_documents(files).observe(
+    parsed = bronze.parse_events(files).observe(
         parsed_metrics,
         F.count_if(F.col(bronze.CORRUPT).isNotNull()).alias("corrupt_records"),
         F.count_if(F.col(bronze.CORRUPT).isNull()).alias("parsed_rows"),
@@ -168,7 +174,7 @@ def full_batch_run(
     staged = f"{staging_root.rstrip('/')}/parsed-{uuid.uuid4().hex[:12]}"
     parsed.write.parquet(staged)
     m = {k: int(v or 0) for k, v in parsed_metrics.get.items()}
-    report = RunReport(ran=True, **m)
+    report = RunReport(ran=True, staged=staged, **m)
 
     enter("contract")
     if m["parsed_rows"] > 0 and m["contract_rows"] == 0:

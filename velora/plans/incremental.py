@@ -15,12 +15,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velora.functions.rules import EVENT_FIELDS, is_blank
+from velora.functions.rules import EVENT_FIELDS, aggregatable, is_blank
 from velora.operators.aggregates import model_metrics
 from velora.operators.cleaning import clean_events, first_per_key, passing_rows
 from velora.plans.batch import run_time_literal
 from velora.schemas import GOLD, LEDGER_COLUMNS
-from velora.sources.layers import write_layer
+from velora.sources.layers import current_version, read_layer, write_layer
 from velora.sources.tables import read_table
 from velora.sources.workspace import list_names, new_run_dir, read_text_file, write_text_file
 
@@ -123,29 +123,80 @@ def incremental_batches_to_silver(spark: SparkSession, root: str, silver_root: s
     return read_applied(spark, read_table(spark, root, "sale_ledger"), target)
 
 
+def changed_vehicles(fresh: DataFrame, existing: DataFrame) -> DataFrame:
+    """(vin_number, new, old): vehicles whose event fields differ between two cleaned-sales tables.
+
+    ``new`` or ``old`` is NULL where a table lacks the vehicle.
+    """
+    rows = [table.select("vin_number", F.struct(*EVENT_FIELDS).alias(name)) for table, name in ((fresh, "new"), (existing, "old"))]
+    return rows[0].join(rows[1], "vin_number", "full_outer").where(~F.col("new").eqNullSafe(F.col("old")))
+
+
 def change_set(fresh: DataFrame, existing: DataFrame) -> DataFrame:
     """Vehicles inserted, updated or deleted between a fresh cleaning result and
     the existing table (unchanged vehicles are left out)."""
-    f = fresh.select(*[F.col(c).alias(f"new_{c}") for c in EVENT_FIELDS])
-    e = existing.select(*[F.col(c).alias(f"old_{c}") for c in EVENT_FIELDS])
-    joined = f.join(e, f.new_vin_number == e.old_vin_number, "full_outer")
-    same = F.lit(True)
-    for c in EVENT_FIELDS:
-        same = same & F.col(f"new_{c}").eqNullSafe(F.col(f"old_{c}"))
-    kind = (
-        F.when(F.col("old_vin_number").isNull(), F.lit("insert"))
-        .when(F.col("new_vin_number").isNull(), F.lit("delete"))
-        .when(~same, F.lit("update"))
-    )
-    return joined.select(
-        F.coalesce("new_vin_number", "old_vin_number").alias("vin_number"),
+    kind = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return changed_vehicles(fresh, existing).select(
+        "vin_number",
         kind.alias("change_type"),
-        F.col("old_sale_id").alias("old_sale_id"),
-        F.col("new_sale_id").alias("new_sale_id"),
-    ).where(F.col("change_type").isNotNull())
+        F.col("old.sale_id").alias("old_sale_id"),
+        F.col("new.sale_id").alias("new_sale_id"),
+    )
 
 
 def silver_change_set(spark: SparkSession, root: str) -> DataFrame:
     """Compare freshly cleaned landed events with the ledger, per vehicle."""
     fresh = clean_events(read_table(spark, root, "sale_events"))
     return change_set(fresh, read_table(spark, root, "sale_ledger"))
+
+
+def touched_totals(changed: DataFrame, gold: DataFrame) -> DataFrame:
+    """Totals of the models that changed vehicles belong to, before and after.
+
+    Only the changed rows are summed: what a model gains and loses is added to
+    its total in ``gold``.
+    """
+    sides = F.array(
+        F.struct(F.col("new").alias("sale"), F.lit(1).alias("sign")), F.struct(F.col("old").alias("sale"), F.lit(-1).alias("sign"))
+    )
+    moved = (
+        changed.select(F.inline(sides)).select("sale.*", "sign").where(aggregatable())
+        .groupBy("model_name")
+        .agg(F.sum(F.col("price") * F.col("sign")).alias("revenue"), F.sum("sign").alias("cars"))
+    )
+    revenue, cars = (F.coalesce(c, F.lit(0)) for c in ("total_revenue", "cars_sold"))
+    gone = cars + F.col("cars") == 0
+    return moved.join(gold, "model_name", "left").select(
+        "model_name",
+        revenue.cast("double").alias("revenue_before"),
+        cars.alias("cars_before"),
+        F.when(gone, 0.0).otherwise(revenue + F.col("revenue")).alias("revenue_after"),
+        (cars + F.col("cars")).alias("cars_after"),
+    )
+
+
+def refresh_gold(changed: DataFrame, gold_root: str) -> DataFrame:
+    """Bring the aggregate layer up to date from ``changed_vehicles`` alone; returns the touched models.
+
+    Other models keep their rows, and a model without sales leaves the layer.
+    """
+    spark = changed.sparkSession
+    gold = read_layer(spark, gold_root, GOLD)
+    report = f"{new_run_dir(spark, 'touched')}/models"
+    touched_totals(changed, gold).write.parquet(report)
+    touched = spark.read.parquet(report)
+    after = touched.where("cars_after > 0").select("model_name", "revenue_after", "cars_after")
+    write_layer(gold.join(touched, "model_name", "left_anti").union(after).coalesce(1), gold_root)
+    return touched
+
+
+def gold_delta_refresh(spark: SparkSession, root: str, gold_root: str | None = None) -> DataFrame:
+    """Take the aggregate layer from the ledger's state to that of the freshly cleaned events.
+
+    The layer is first written from the ledger where it doesn't exist yet.
+    """
+    target = gold_root or f"{new_run_dir(spark, 'delta')}/gold"
+    ledger = read_table(spark, root, "sale_ledger")
+    if current_version(spark, target) is None:
+        write_layer(model_metrics(ledger), target)
+    return refresh_gold(changed_vehicles(clean_events(read_table(spark, root, "sale_events")), ledger), target)

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velora.functions.rules import sale_date, sale_time
-from velora.operators import aggregates, cleaning, files, graph, history, profiling, reports
+from velora.functions.rules import EVENT_FIELDS, sale_date, sale_time
+from velora.operators import aggregates, cleaning, dependencies, files, graph, history, profiling, reports, vehicles
 from velora.sources import bronze
 from velora.sources.layers import write_layer
 from velora.sources.tables import landed_files, read_table
@@ -123,6 +123,24 @@ def closed_month_restatement(spark: SparkSession, root: str) -> DataFrame:
     return history.month_restatement(cleaning.passing_rows(events(spark, root)))
 
 
+def vin_typo_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of vehicle ids that differ by a single character."""
+    return vehicles.similar_ids(events(spark, root))
+
+
+def vehicle_set_sketches(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Store one summary of the landed vehicles per model and month, and estimate
+    from these how many vehicles each model's months share."""
+    target = out_root or f"{new_run_dir(spark, 'sketches')}/vehicles"
+    commit = write_layer(vehicles.monthly_vehicle_sketches(cleaning.passing_rows(events(spark, root))), target)
+    return vehicles.shared_vehicles(spark.read.parquet(f"{target}/{commit['version']}"))
+
+
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Event fields that determine others, apart from one percent of the rows."""
+    return dependencies.column_dependencies(events(spark, root), EVENT_FIELDS)
+
+
 def linked_record_groups(spark: SparkSession, root: str) -> DataFrame:
     """Vehicles linked through shared vehicle or sale ids, with their group."""
     return graph.linked_record_groups(events(spark, root))
