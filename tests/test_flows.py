@@ -13,7 +13,7 @@ from velora.operators import cleaning, graph, profiling
 from velora.plans import batch, flows, incremental, landed, ledger
 from velora.schemas import GOLD
 from velora.sources import bronze
-from velora.sources.layers import read_layer
+from velora.sources.layers import ConcurrentWriteError, current_version, read_layer, write_layer
 from velora.sources.tables import landed_files, read_table
 from velora.streaming.windows import LateEventSplitter
 
@@ -163,6 +163,30 @@ def test_late_batch_with_a_lower_id_is_applied(spark, small, scratch):
     assert incremental.apply_batches(spark, events, root) == 0
 
 
+def test_many_runs_of_batches_are_merged(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "MOST_RUNS", 2)
+    events, root = read_table(spark, f"{data_dir}/sf0.01", "sale_events"), os.path.join(scratch, "runs")
+    batches = events.select("batch_id").distinct().count()
+    for _ in range(5):
+        assert incremental.apply_batches(spark, events, root, stop_after=1) == 1
+        assert len(current_version(spark, root)["runs"]) < 3
+    assert incremental.apply_batches(spark, events, root) == batches - 5
+    ledger_df = read_table(spark, f"{data_dir}/sf0.01", "sale_ledger")
+    got, want = incremental.read_applied(spark, ledger_df, root), incremental.upsert_by_vin(ledger_df, events)
+    assert normalise(map(tuple, got.drop("processed_timestamp").collect())) == normalise(
+        map(tuple, want.drop("processed_timestamp").collect())
+    )
+
+
+def test_refreshed_aggregate_equals_a_full_one(spark, small, scratch):
+    root = os.path.join(scratch, "delta")
+    incremental.gold_delta_refresh(spark, small, root)
+    fresh = flows.model_metrics_from_events(spark, small)
+    assert normalise(map(tuple, read_layer(spark, root, GOLD).collect())) == normalise(map(tuple, fresh.collect()))
+    with pytest.raises(ConcurrentWriteError):
+        write_layer(fresh, root, after=0)
+
+
 def test_run_without_a_valid_sale_writes_empty_layers(spark, scratch):
     # made up for the test: one sale with price 0, and bodies that hold more than one JSON value
     sale = '{"sale_id":"a","vin_number":"v","model_name":"m","price":0}'

@@ -10,7 +10,6 @@ table is all-or-nothing (a committed layer version).
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,10 @@ from velora.plans.batch import run_time_literal
 from velora.schemas import GOLD, LEDGER_COLUMNS
 from velora.sources.layers import current_version, read_layer, write_layer
 from velora.sources.tables import read_table
-from velora.sources.workspace import list_names, new_run_dir, read_text_file, write_text_file
+from velora.sources.workspace import new_run_dir
+
+#: Commits of applied batches after which their rows are merged.
+MOST_RUNS = 10
 
 
 def merge_order() -> list[Column]:
@@ -41,9 +43,8 @@ def merge_order() -> list[Column]:
 
 def cleaned_rows(events: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
     """Valid events as rows of the cleaned-sales table, with the run's processing time."""
-    extra = [c for c in ("batch_id",) if c in events.columns]
-    valid = passing_rows(events.select(*EVENT_FIELDS, *extra))
-    return valid.withColumn("processed_timestamp", run_time_literal(run_time)).select(*LEDGER_COLUMNS, *extra)
+    valid = passing_rows(events.select(*EVENT_FIELDS))
+    return valid.withColumn("processed_timestamp", run_time_literal(run_time)).select(*LEDGER_COLUMNS)
 
 
 def merge_rows(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -80,37 +81,47 @@ def gold_incremental_refresh(spark: SparkSession, root: str, gold_root: str | No
     return spark.read.parquet(f"{target}/{commit['version']}")
 
 
-def applied_batches(spark: SparkSession, root: str) -> dict[int, str]:
-    """The applied landing batches and the folder of each one's cleaned rows (empty: it has none)."""
-    names = list_names(spark, f"{root}/applied")
-    return {int(n): read_text_file(spark, f"{root}/applied/{n}") for n in names if n.isdigit()}
+def applied_rows(spark: SparkSession, root: str) -> DataFrame | None:
+    """Cleaned rows of the applied batches, and one row with only a ``batch_id`` for each of them."""
+    commit = current_version(spark, root)
+    return commit and spark.read.parquet(*[f"{root}/{run}" for run in (*commit["runs"], commit["version"])])
 
 
 def apply_batches(spark: SparkSession, events: DataFrame, root: str, stop_after: int | None = None) -> int:
-    """Apply the landing batches not yet applied, in ascending id.
-
-    Their events are cleaned in one pass into a folder per batch. A batch is
-    applied when a small file naming its folder is created, so a stop leaves it
-    applied whole or not at all, and the next call goes on with whatever is
-    missing, late batches with lower ids included. Returns the number applied
-    by this call (``stop_after`` limits it, for stopping between batches).
+    """Apply the landing batches not yet applied, lowest ids first; returns their number.
+
+    One commit adds the cleaned rows of all these batches together with their
+    ids. A stop leaves them applied whole or not at all, and the next call goes on
+    with whatever is missing, late batches with lower ids included. After
+    ``MOST_RUNS`` commits their rows are merged into one folder, so that neither
+    many small batches nor many runs slow down a later one. ``stop_after`` limits
+    the batches of this call.
     """
-    fresh = events.where(~F.col("batch_id").isin([*applied_batches(spark, root)]))
-    ids = sorted(r[0] for r in fresh.select("batch_id").distinct().collect())[:stop_after]
-    if ids:
-        run = f"{root}/rows/{uuid.uuid4().hex}"
-        cleaned_rows(fresh.where(F.col("batch_id") <= ids[-1])).write.partitionBy("batch_id").parquet(run)
-        filled = set(list_names(spark, run))
-        for batch_id in ids:
-            name = f"batch_id={batch_id}"
-            write_text_file(spark, f"{root}/applied/{batch_id}", f"{run}/{name}" if name in filled else "")
-    return len(ids)
+    commit, held = current_version(spark, root), applied_rows(spark, root)
+    if held is not None:
+        events = events.join(held.where("vin_number IS NULL").select("batch_id"), "batch_id", "left_anti")
+    ids = events.select("batch_id").distinct()
+    if stop_after is not None:
+        ids = ids.orderBy("batch_id").limit(stop_after)
+        events = events.join(ids, "batch_id", "left_semi")
+    applied = ids.count()
+    if applied:
+        runs = [*commit["runs"], commit["version"]] if commit else []
+        rows = cleaned_rows(events).select(*LEDGER_COLUMNS)
+        if len(runs) >= MOST_RUNS:
+            rows, ids, runs = rows.union(held.where("vin_number IS NOT NULL").select(*LEDGER_COLUMNS)), ids.union(
+                held.where("vin_number IS NULL").select("batch_id")
+            ), []
+        lowest = first_per_key(rows.withColumn("_source", F.lit(1)), ["vin_number"], merge_order()).drop("_source")
+        state = lowest.unionByName(ids, allowMissingColumns=True)
+        write_layer(state, root, after=commit["sequence"] if commit else -1, runs=runs)
+    return applied
 
 
 def read_applied(spark: SparkSession, ledger: DataFrame, root: str) -> DataFrame:
     """The cleaned-sales table with all applied batches merged in."""
-    folders = [f for f in applied_batches(spark, root).values() if f]
-    return merge_rows(ledger, spark.read.parquet(*folders)) if folders else ledger.select(*LEDGER_COLUMNS)
+    held = applied_rows(spark, root)
+    return ledger.select(*LEDGER_COLUMNS) if held is None else merge_rows(ledger, held.where("vin_number IS NOT NULL"))
 
 
 def incremental_batches_to_silver(spark: SparkSession, root: str, silver_root: str | None = None) -> DataFrame:
@@ -181,12 +192,13 @@ def refresh_gold(changed: DataFrame, gold_root: str) -> DataFrame:
     Other models keep their rows, and a model without sales leaves the layer.
     """
     spark = changed.sparkSession
+    before = current_version(spark, gold_root)["sequence"]
     gold = read_layer(spark, gold_root, GOLD)
     report = f"{new_run_dir(spark, 'touched')}/models"
     touched_totals(changed, gold).write.parquet(report)
     touched = spark.read.parquet(report)
     after = touched.where("cars_after > 0").select("model_name", "revenue_after", "cars_after")
-    write_layer(gold.join(touched, "model_name", "left_anti").union(after).coalesce(1), gold_root)
+    write_layer(gold.join(touched, "model_name", "left_anti").union(after).coalesce(1), gold_root, after=before)
     return touched
 
 

@@ -76,6 +76,8 @@ def _or_empty(spark: SparkSession, root: str, name: str, schema: StructType) ->
     if not path_exists(spark, table_path(root, name)):
         return empty
     found = read_table(spark, root, name)
+    if set(schema.names) <= set(found.columns):
+        return found
     return found.select([c for c in schema.names if c in found.columns]).unionByName(empty, allowMissingColumns=True)
 
 

@@ -41,11 +41,17 @@ def current_version(spark: SparkSession, root: str) -> dict | None:
     return json.loads(text) if text else None
 
 
-def write_layer(df: DataFrame, root: str, **info) -> dict:
+class ConcurrentWriteError(RuntimeError):
+    """Another job replaced the layer while this one built on its former contents."""
+
+
+def write_layer(df: DataFrame, root: str, after: int | None = None, **info) -> dict:
     """Replace a layer's contents with ``df`` all-or-nothing.
 
     ``info`` is stored with the commit (for example a processed batch id) so
-    that resumable jobs can tell where they stopped.
+    that resumable jobs can tell where they stopped. A job whose rows build on
+    the layer's contents passes the number of that commit as ``after`` (-1 for
+    none); if another job has committed since, ``ConcurrentWriteError`` is raised.
     """
     spark = df.sparkSession
     root = root.rstrip("/")
@@ -54,6 +60,8 @@ def write_layer(df: DataFrame, root: str, **info) -> dict:
     while True:
         latest = current_version(spark, root)
         number = latest["sequence"] + 1 if latest else 0
+        if after is not None and number != after + 1:
+            raise ConcurrentWriteError(f"{root} has a commit after number {after}")
         commit = {"version": version, "sequence": number, **info}
         if write_text_file(spark, _commit_path(root, number), json.dumps(commit)):
             replace_text_file(spark, f"{root}/{COMMITS}/{HINT}", str(number))

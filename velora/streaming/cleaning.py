@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from velora.functions.rules import EVENT_FIELDS, price_value
 from velora.operators.cleaning import rule_failed
 from velora.schemas import FUNNEL_COLUMNS, GOLD
-from velora.sources.layers import current_version, read_layer, write_layer
+from velora.sources.layers import LayerWriter, current_version, read_layer
 from velora.sources.workspace import path_exists
 
 KEPT_SCHEMA = T.StructType(
@@ -90,6 +90,7 @@ class CleaningSink:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._layers = {layer: LayerWriter(layer) for layer in (self.metrics, self.funnel)}
 
     @property
     def silver(self) -> str:
@@ -118,15 +119,14 @@ class CleaningSink:
         finally:
             step.unpersist()
 
-    @staticmethod
-    def _fold(spark: SparkSession, root: str, epoch: int, delta: DataFrame, key: str, combine) -> None:
+    def _fold(self, spark: SparkSession, root: str, epoch: int, delta: DataFrame, key: str, combine) -> None:
         """New totals = committed totals combined with this micro-batch's, committed once per epoch."""
         commit = current_version(spark, root)
         if commit is not None and commit.get("epoch", -1) >= epoch:
             return
         combined = delta if commit is None else read_layer(spark, root).unionByName(delta)
         totals = combined.groupBy(key).agg(*[combine(c).alias(c) for c in delta.columns if c != key])
-        write_layer(totals, root, epoch=epoch)
+        self._layers[root].write(totals.coalesce(1), epoch=epoch)
 
     def kept_rows(self, spark: SparkSession) -> DataFrame:
         """Every kept row written so far."""
