@@ -8,6 +8,7 @@ mandatory trigrams scan every text. All work is done by built-in functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -17,11 +18,14 @@ from re import _parser as patterns
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velora.llm.text import free_names
 from velora.sources.tables import read_table
 
 #: Strings or alternatives that a trigram query spells out.
 MOST_STRINGS = 64
 SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string>>"
+#: Matches that are folded into one list, which is copied for each of them; longer lists are put together from these.
+FOLDED = 500
 
 
 @dataclass(frozen=True)
@@ -135,6 +139,19 @@ def candidate_rules(postings: DataFrame, queries: dict[str, list[frozenset[str]]
     return met.select("doc_id", F.array_compact(F.array(*kinds)).alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _folded(items: Column, k: Column) -> Column:
+    return F.slice(items, k * FOLDED + 1, F.lit(FOLDED))
+
+
+def _folds(items: Column) -> Column:
+    return F.sequence(F.lit(0), F.floor(F.size(items) / FOLDED).cast("int"))
+
+
 def _spans(rule: Rule, rank: int) -> Column:
     """All matches of a rule in ``text`` that are long enough, as (start, rank, end, kind) in code points."""
     pattern = F.lit(rule.pattern)
@@ -153,8 +170,20 @@ def _spans(rule: Rule, rank: int) -> Column:
         spans = F.when(F.length(part["value"]) >= rule.least, F.concat(state["spans"], F.array(span)))
         return F.struct(end.alias("at"), F.coalesce(spans, state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.when(F.rlike("text", pattern), F.aggregate(parts, start, step, lambda s: s["spans"]))
+    def fold(parts: Column) -> Column:
+        def add(state: Column, k: Column) -> Column:
+            start = F.struct(state["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+            return _once(
+                F.aggregate(_folded(parts, k), start, step),
+                lambda done: F.struct(
+                    done["at"].alias("at"), F.concat(state["spans"], F.array(done["spans"])).alias("spans")
+                ),
+            )
+
+        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPANS}>").alias("spans"))
+        return F.aggregate(_folds(parts), start, add, lambda s: F.flatten(s["spans"]))
+
+    return F.when(F.rlike("text", pattern), _once(parts, fold))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
@@ -167,40 +196,55 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     docs = docs.drop("secrets")
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
     trigrams = sorted({t for query in queries.values() for term in query for t in term})
+    indexed, met = free_names(docs, "indexed_id", "met_kinds")
     found = docs.select("*")
     if trigrams:
         kinds = candidate_rules(
             trigram_postings(docs.where("doc_id IS NOT NULL AND text IS NOT NULL"), trigrams), queries
-        ).withColumnsRenamed({"doc_id": "_indexed", "kinds": "_kinds"})
-        found = docs.join(kinds, docs["doc_id"] == F.col("_indexed"), "left")
+        ).withColumnsRenamed({"doc_id": indexed, "kinds": met})
+        found = docs.join(kinds, docs["doc_id"] == kinds[indexed], "left")
     every = []
     for rank, rule in enumerate(rules):
         spans = _spans(rule, rank)
         if rule.kind in queries:
-            spans = F.when(F.col("doc_id").isNull() | F.array_contains("_kinds", rule.kind), spans)
+            spans = F.when(F.col("doc_id").isNull() | F.array_contains(met, rule.kind), spans)
         every.append(F.coalesce(spans, F.array().cast(SPANS)))
-    return found.withColumn("secrets", F.array_sort(F.concat(*every))).drop("_indexed", "_kinds")
+    return found.withColumn("secrets", F.array_sort(F.concat(*every))).drop(indexed, met)
 
 
 def redact_secrets(found: DataFrame, mask: str = "[secret]") -> DataFrame:
     """Replace every span of ``secrets`` in ``text`` by the mask and drop the column."""
 
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        gap = F.substring("text", (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
+    def cut(state: Column, k: Column) -> Column:
+        """Mask the next spans within the stretch of text that holds them."""
+        spans, base = _folded(F.col("secrets"), k), state["at"]
+        last = F.greatest(base, F.array_max(F.transform(spans, lambda s: s["end"])))
+
+        def mask_stretch(stretch: Column) -> Column:
+            def step(inner: Column, span: Column) -> Column:
+                gap = F.substring(stretch, (inner["at"] - base + 1).cast("int"), (span["start"] - inner["at"]).cast("int"))
+                longer = F.concat(inner["parts"], F.array(gap, F.lit(mask)))
+                return F.struct(
+                    F.greatest(inner["at"], span["end"]).alias("at"),
+                    F.when(span["start"] >= inner["at"], longer).otherwise(inner["parts"]).alias("parts"),
+                )
+
+            start = F.struct(base.alias("at"), F.array().cast("array<string>").alias("parts"))
+            return F.aggregate(spans, start, step, lambda s: F.array_join(s["parts"], ""))
+
+        stretch = F.substring("text", (base + 1).cast("int"), (last - base).cast("int"))
         return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(state["parts"], F.array(gap, F.lit(mask)))).otherwise(state["parts"]).alias("parts"),
+            last.alias("at"), F.concat(state["parts"], F.array(_once(stretch, mask_stretch))).alias("parts")
         )
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-    cut = F.aggregate(
-        "secrets",
+    masked = F.aggregate(
+        _folds(F.col("secrets")),
         start,
-        step,
+        cut,
         lambda s: F.concat(F.array_join(s["parts"], ""), F.substring("text", (s["at"] + 1).cast("int"), F.lit(2**31 - 1))),
     )
-    return found.withColumn("text", F.when(F.size("secrets") > 0, cut).otherwise(F.col("text"))).drop("secrets")
+    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))).drop("secrets")
 
 
 def spans_text(spans: Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velora.llm.text import free_names
 from velora.sources.tables import read_table
 
 #: Prime number of slots; bounds the broadcast table.
@@ -54,13 +55,14 @@ def place_rows(rows: DataFrame, keys: list[str], shards: list[str], slots: int =
     """
     owners = ",".join(map(str, lookup_table(shards, slots)))
     table = rows.sparkSession.range(1).select(F.posexplode(F.split(F.lit(owners), ",")).alias("slot", "owner"))
+    at, slot, shard = free_names(rows, "at", "at_slot", "of_shard")
     table = table.select(
-        F.col("slot").alias("_slot"),
-        F.element_at(F.array(*map(F.lit, shards)), F.col("owner").cast("int") + 1).alias("_shard"),
+        F.col("slot").alias(slot),
+        F.element_at(F.array(*map(F.lit, shards)), F.col("owner").cast("int") + 1).alias(shard),
     )
-    placed = rows.withColumn("_at", F.pmod(F.xxhash64(*keys), F.lit(slots)))
-    joined = placed.join(F.broadcast(table), F.col("_at") == F.col("_slot"))
-    return joined.withColumns({"slot": F.col("_at"), "shard": F.col("_shard")}).drop("_at", "_slot", "_shard")
+    placed = rows.withColumn(at, F.pmod(F.xxhash64(*keys), F.lit(slots)))
+    joined = placed.join(F.broadcast(table), F.col(at) == F.col(slot))
+    return joined.withColumns({"slot": F.col(at), "shard": F.col(shard)}).drop(at, slot, shard)
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 1 << 18
 #: Bytes that part words: space and control white space.
@@ -120,3 +121,14 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Ta
                 held = []
     if held:
         yield pa.Table.from_batches(held)
+
+
+def free_names(table: DataFrame, *names: str) -> list[str]:
+    """The names, lengthened where the table has such a column already (in any case)."""
+    taken = {c.lower() for c in table.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        found.append(name)
+    return found
