@@ -21,7 +21,7 @@ pivots: they change the speed, never the result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -40,8 +40,12 @@ FREQUENT_SHINGLES = 1 << 18
 SKETCH_BUCKETS = 256
 #: Sets in one block of a shingle region; larger regions are compared block by block.
 REGION_SETS = 20_000
-#: Shingles in one task's share of a component; larger components are joined block by block.
-COMPONENT_SHINGLES = 2_000_000
+#: Shingles in one block of a component; larger components are joined block by block.
+COMPONENT_SHINGLES = 1_000_000
+#: Sets that are compared with all others at once.
+TILE = 32
+#: Parts of a group of equal sets when its documents get their component.
+SALTS = 16
 #: Documents of a region that are compared directly.
 SMALL_REGION = 256
 PIVOT_DOCUMENTS = 8
@@ -109,8 +113,26 @@ def _count_shingles(words: int, batch_size: int = 4_000_000, least: int = 4):
     return run
 
 
-def _pivot_rows(words: int, percent: int, frequent: np.ndarray, rank: np.ndarray):
-    """Rows (shingle, set_key) of the regions that each distinct set belongs to or borders on."""
+class Frequencies:
+    """Counts of the most frequent shingles; the others occur at most as often as the last of these."""
+
+    def __init__(self, shingles: np.ndarray, counts: np.ndarray) -> None:
+        order = np.argsort(shingles)
+        self.shingles, self.counts = shingles[order], counts[order]
+        self.others = int(counts.min()) if len(counts) >= FREQUENT_SHINGLES else 0
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        if not len(self.shingles):
+            return np.zeros(len(shingles), np.int64)
+        at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
+        return np.where(self.shingles[at] == shingles, self.counts[at], self.others)
+
+
+def _pivot_rows(words: int, percent: int, frequencies: Frequencies, region_sets: int):
+    """Rows (shingle, set_key, pieces) of the regions that each distinct set belongs to or borders on.
+
+    ``pieces`` is the number of blocks of about ``region_sets`` sets that the region is cut into.
+    """
 
     def run(batches):
         seen: set[int] = set()
@@ -121,82 +143,123 @@ def _pivot_rows(words: int, percent: int, frequent: np.ndarray, rank: np.ndarray
                     continue
                 seen.add(key)
                 regions = len(s) - (percent * len(s) + 99) // 100 + 1
-                if len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
-                    order = np.where(frequent[at] == s, rank[at], 0)
-                    if order.any():
-                        s = s[np.argsort(order, kind="stable")]
-                shingles.append(s[:regions])
+                shingles.append(s[np.argsort(frequencies.of(s), kind="stable")[:regions]])
                 keys.append(key)
                 counts.append(regions)
             if keys:
+                pivots = np.concatenate(shingles)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        np.concatenate(shingles).view(np.int64),
+                        pivots.view(np.int64),
                         np.repeat(np.array(keys, np.int64), counts),
+                        1 + frequencies.of(pivots) // region_sets,
                     ],
-                    ["shingle", "set_key"],
+                    ["shingle", "set_key", "pieces"],
                 )
 
     return run
 
 
-def _shared_regions(region_sets: int):
-    """Members (region, set_key, pieces) of regions with several sets; regions with equal members count once.
-
-    ``pieces`` is the number of blocks of ``region_sets`` sets that the region is cut into.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 2
-        seen: set[int] = set()
-        for batch in chain(batches, [None]):
-            if batch is None:
-                (shingle, key), held = held, held
-            else:
-                rows = [np.concatenate([h, batch.column(c).to_numpy()]) for h, c in zip(held, ("shingle", "set_key"))]
-                last = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0
-                (shingle, key), held = [r[:last] for r in rows], [r[last:] for r in rows]
-            if not len(shingle):
-                continue
-            starts = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
-            sizes = np.diff(np.r_[starts, len(shingle)])
-            region = mix(np.add.reduceat(mix(key.view(np.uint64)), starts) + sizes.astype(np.uint64)).view(np.int64)
-            fresh = np.zeros(len(starts), bool)
-            for k in np.flatnonzero(sizes > 1).tolist():
-                if (name := int(region[k])) not in seen:
-                    seen.add(name)
-                    fresh[k] = True
-            inside = np.repeat(fresh, sizes)
-            pieces = np.repeat(-(-sizes // region_sets), sizes)
-            yield pa.RecordBatch.from_arrays(
-                [np.repeat(region, sizes)[inside], key[inside], pieces[inside]], ["region", "set_key", "pieces"]
-            )
-
-    return run
-
-
-def block_pairs() -> Column:
+def block_pairs(region: str) -> Column:
     """One row for each pair of blocks that a set of a region in ``pieces`` blocks takes part in."""
     part = F.expr("pmod(xxhash64(set_key), pieces)")
     return F.explode(
-        F.transform(
-            F.expr("sequence(0L, pieces - 1)"),
-            lambda other: F.xxhash64("region", F.least(part, other), F.greatest(part, other)),
+        F.when(F.col("pieces") == 1, F.array(F.xxhash64(region))).otherwise(
+            F.transform(
+                F.expr("sequence(0L, pieces - 1)"),
+                lambda other: F.xxhash64(region, F.least(part, other), F.greatest(part, other)),
+            )
         )
     )
 
 
-def shingle_regions(pivots: DataFrame, region_sets: int) -> DataFrame:
-    """(region, set_key, pieces) of the sets that share a shingle among ``pivots`` (shingle, set_key)."""
+def _shared_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members (region, set_key) of regions with several sets; regions with equal members count once."""
+    held = [np.zeros(0, np.int64)] * 2
+    seen: set[int] = set()
+    for batch in chain(batches, [None]):
+        if batch is None:
+            (place, key), held = held, held
+        else:
+            rows = [np.concatenate([h, batch.column(c).to_numpy()]) for h, c in zip(held, ("place", "set_key"))]
+            last = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0
+            (place, key), held = [r[:last] for r in rows], [r[last:] for r in rows]
+        if not len(place):
+            continue
+        starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+        sizes = np.diff(np.r_[starts, len(place)])
+        region = mix(np.add.reduceat(mix(key.view(np.uint64)), starts) + sizes.astype(np.uint64)).view(np.int64)
+        fresh = np.zeros(len(starts), bool)
+        for k in np.flatnonzero(sizes > 1).tolist():
+            if (name := int(region[k])) not in seen:
+                seen.add(name)
+                fresh[k] = True
+        inside = np.repeat(fresh, sizes)
+        yield pa.RecordBatch.from_arrays([np.repeat(region, sizes)[inside], key[inside]], ["region", "set_key"])
+
+
+def shingle_regions(pivots: DataFrame) -> DataFrame:
+    """(region, set_key) of the sets that share a shingle among ``pivots`` (shingle, set_key, pieces).
+
+    Frequent shingles are cut into pairs of blocks before their sets come together.
+    """
     return (
-        pivots.repartition("shingle")
-        .sortWithinPartitions("shingle")
-        .mapInArrow(_shared_regions(region_sets), "region long, set_key long, pieces long")
+        pivots.select(block_pairs("shingle").alias("place"), "set_key")
+        .repartition("place")
+        .sortWithinPartitions("place")
+        .mapInArrow(_shared_regions, "region long, set_key long")
         .distinct()
     )
 
 
+def connect(sizes: np.ndarray, percent: int, common: Callable[[slice, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect exactly the sets that all pairs with enough in common connect.
+
+    ``sizes`` ascend. ``common`` counts what a run of sets and some others share.
+    """
+    label = np.arange(len(sizes))
+    links = []
+    for low in range(0, len(sizes), TILE):
+        rows = slice(low, min(low + TILE, len(sizes)))
+        others = np.arange(low, int(np.searchsorted(sizes, 100 * sizes[rows][-1] // percent, "right")))
+        if (label[rows] == label[low]).all():
+            others = others[label[others] != label[low]]
+        if not len(others):
+            continue
+        near = (100 + percent) * common(rows, others) >= percent * (sizes[rows][:, None] + sizes[others])
+        for k in np.flatnonzero(near.any(axis=1)).tolist():
+            partners = others[near[k]]
+            found, first = np.unique(label[partners], return_index=True)
+            fresh = found != label[low + k]
+            if fresh.any():
+                links += [(low + k, int(p)) for p in partners[first[fresh]]]
+                label[np.isin(label, found[fresh])] = label[low + k]
+    return links
+
+
+def most_common(sketches: np.ndarray, sizes: np.ndarray) -> Callable[[slice, np.ndarray], np.ndarray]:
+    """Upper bounds of what sets share, from their counts by hash bucket.
+
+    Two sets share no more in a bucket than the lower of their counts. Counts up
+    to a few steps are compared by a matrix product over the steps; of what lies
+    above, the sets share the lower total at most.
+    """
+    steps = int(np.clip(2 * sizes.mean() / SKETCH_BUCKETS + 2, 2, 16))
+    above = sizes - np.minimum(sketches, steps).sum(axis=1)
+
+    def unary(part: np.ndarray) -> np.ndarray:
+        return np.concatenate([part >= step for step in range(1, steps + 1)], axis=1).astype(np.float32)
+
+    def common(rows: slice, others: np.ndarray) -> np.ndarray:
+        mine, out = unary(sketches[rows]), np.empty((rows.stop - rows.start, len(others)))
+        for low in range(0, len(others), 2048):
+            part = others[low : low + 2048]
+            out[:, low : low + 2048] = mine @ unary(sketches[part]).T + np.minimum(above[rows][:, None], above[part])
+        return out
+
+    return common
+
+
 def _compare_sketches(percent: int):
     """Links that connect the sets of each region which their sketches don't part."""
 
@@ -206,52 +269,55 @@ def _compare_sketches(percent: int):
             order = np.argsort(n, kind="stable")
             key, n = key[order], n[order]
             joined = b"".join(group.column("sketch").to_pylist())
-            sketch = np.frombuffer(joined, np.uint8).reshape(-1, SKETCH_BUCKETS)[order].astype(np.int16)
-            label = np.arange(len(key))
-            links = []
-            for k in range(len(key) - 1):
-                stop = int(np.searchsorted(n, 100 * n[k] // percent, "right"))
-                others = k + 1 + np.flatnonzero(label[k + 1 : stop] != label[k])
-                apart = np.abs(sketch[others] - sketch[k]).sum(axis=1)
-                near = others[(100 + percent) * apart <= (100 - percent) * (n[others] + n[k])]
-                for other in near.tolist():
-                    if label[other] != label[k]:
-                        links.append((key[k], key[other]))
-                        label[label == label[other]] = label[k]
-            if links:
-                a, b = zip(*links)
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            sketch = np.frombuffer(joined, np.uint8).reshape(-1, SKETCH_BUCKETS)[order]
+            links = np.array(connect(n, percent, most_common(sketch, n)), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([key[links[:, 0]], key[links[:, 1]]], ["a", "b"])
 
     return run
 
 
 class Region:
-    """Exact links among the shingle sets of one component, found by pivots."""
+    """Exact links among the shingle sets of one component, found by pivots.
+
+    What sets share is counted in two ways: shingles that many sets hold by a
+    matrix product, the others through the list of sets that hold them.
+    """
 
     def __init__(self, sets: list[np.ndarray], percent: int) -> None:
-        self.sets, self.percent = sets, percent
-        self.sizes = np.array([len(s) for s in sets])
-        self.label = np.arange(len(sets))
-        self.links: list[tuple[int, int]] = []
-
-    def shared(self, pivot: int, others: np.ndarray) -> np.ndarray:
-        """How many shingles each of the other sets has in common with the pivot."""
-        mine = self.sets[pivot]
-        flat = np.concatenate([self.sets[i] for i in others])
-        hit = mine[np.minimum(np.searchsorted(mine, flat), len(mine) - 1)] == flat
-        return np.add.reduceat(hit, np.r_[0, np.cumsum(self.sizes[others])[:-1]], dtype=np.int64)
+        self.percent = percent
+        self.sizes = np.array([len(s) for s in sets], np.int64)
+        self.starts = np.r_[0, np.cumsum(self.sizes)]
+        owner = np.repeat(np.arange(len(sets)), self.sizes)
+        _, shingle, held_by = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        often = held_by > max(1, len(sets) // 16)
+        self.frequent = np.zeros((len(sets), np.count_nonzero(often)), np.float32)
+        inside = often[shingle]
+        self.frequent[owner[inside], (np.cumsum(often) - 1)[shingle[inside]]] = 1
+        self.holders = owner[np.argsort(shingle, kind="stable")]
+        self.first = np.cumsum(held_by) - held_by
+        self.shingle, self.held_by = shingle, np.where(often | (held_by == 1), 0, held_by)
+
+    def common(self, members: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """How many shingles each of the members shares with each of the others."""
+        mine = np.concatenate([self.shingle[self.starts[m] : self.starts[m + 1]] for m in members])
+        lists = self.held_by[mine]
+        row = np.repeat(np.repeat(np.arange(len(members)), self.sizes[members]), lists)
+        step = np.arange(len(row)) - np.repeat(np.cumsum(lists) - lists, lists)
+        holder = self.holders[np.repeat(self.first[mine], lists) + step]
+        rare = np.bincount(row * len(self.sizes) + holder, minlength=len(members) * len(self.sizes))
+        return rare.reshape(len(members), -1)[:, others] + self.frequent[members] @ self.frequent[others].T
 
     def divide(self, members: np.ndarray) -> list[np.ndarray]:
         """Regions of the nearest pivots, each with its window of boundary members."""
         pivots = members[np.linspace(0, len(members) - 1, PIVOT_DOCUMENTS).astype(int)]
-        common = np.stack([self.shared(p, members) for p in pivots])
+        common = self.common(pivots, members)
         distance = 1 - common / (self.sizes[pivots][:, None] + self.sizes[members] - common)
-        window = distance.min(axis=0) + 2 * (1 - self.percent / 100) + 1e-9
+        window = distance.min(axis=0) + 2 * (1 - self.percent / 100) + 1e-6
         return [members[row <= window] for row in distance]
 
     def join(self) -> list[tuple[int, int]]:
         """Links that connect exactly the sets connected by all links."""
-        waiting = [np.arange(len(self.sets))]
+        waiting, links = [np.arange(len(self.sizes))], []
         while waiting:
             members = waiting.pop()
             if len(members) > SMALL_REGION:
@@ -259,24 +325,12 @@ class Region:
                 if sum(len(p) ** 2 for p in parts) < len(members) ** 2 / 2:
                     waiting += [p for p in parts if len(p) > 1]
                     continue
-            self.compare(members)
-        return self.links
-
-    def compare(self, members: np.ndarray) -> None:
-        members = members[np.argsort(self.sizes[members], kind="stable")]
-        for k, x in enumerate(members[:-1]):
-            others = members[k + 1 :]
-            others = others[
-                (self.label[others] != self.label[x]) & (100 * self.sizes[x] >= self.percent * self.sizes[others])
-            ]
-            if not len(others):
-                continue
-            common = self.shared(x, others)
-            union = self.sizes[x] + self.sizes[others] - common
-            for y in others[100 * common >= self.percent * union]:
-                if self.label[y] != self.label[x]:
-                    self.links.append((int(x), int(y)))
-                    self.label[self.label == self.label[y]] = self.label[x]
+            members = members[np.argsort(self.sizes[members], kind="stable")]
+            found = connect(
+                self.sizes[members], self.percent, lambda rows, others: self.common(members[rows], members[others])
+            )
+            links += [(int(members[a]), int(members[b])) for a, b in found]
+        return links
 
 
 def _join_components(words: int, percent: int):
@@ -312,31 +366,33 @@ def jaccard_components(
     common = (
         counts.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES)
     ).toArrow()
-    frequent = common.column("shingle").to_numpy().view(np.uint64)
-    by_value = np.argsort(frequent)
-    rank = len(frequent) - by_value
+    frequencies = Frequencies(common.column("shingle").to_numpy().view(np.uint64), common.column("n").to_numpy())
 
     sets = (
         described.where("set_key IS NOT NULL")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.min("sketch").alias("sketch"))
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.max("n_shingles").alias("n"),
+            F.min("sketch").alias("sketch"),
+            F.count(F.lit(1)).alias("copies"),
+        )
     )
     pivots = docs.select("text").mapInArrow(
-        _pivot_rows(words, percent, frequent[by_value], rank), "shingle long, set_key long"
+        _pivot_rows(words, percent, frequencies, region_sets), "shingle long, set_key long, pieces long"
     )
     links = (
-        shingle_regions(pivots, region_sets)
-        .join(sets.drop("doc_id"), "set_key")
-        .select(block_pairs().alias("region"), "set_key", "n", "sketch")
+        shingle_regions(pivots)
+        .join(sets.select("set_key", "n", "sketch"), "set_key")
         .repartition("region")
         .sortWithinPartitions("region")
         .mapInArrow(_compare_sketches(percent), "a long, b long")
     )
-    candidates = connected_components(links).withColumnsRenamed({"node": "set_key", "component": "region"})
+    candidates = connected_components(links).withColumnsRenamed({"node": "set_key", "component": "candidate"})
 
     members = sets.select("set_key", "doc_id", "n").join(candidates, "set_key")
-    pieces = members.groupBy("region").agg(F.ceil(F.sum("n") / COMPONENT_SHINGLES).alias("pieces"))
-    placed = members.join(pieces, "region").select("doc_id", "set_key", block_pairs().alias("region"))
+    pieces = members.groupBy("candidate").agg(F.ceil(F.sum("n") / COMPONENT_SHINGLES).alias("pieces"))
+    placed = members.join(pieces, "candidate").select("doc_id", "set_key", block_pairs("candidate").alias("region"))
     verified = (
         docs.join(placed, "doc_id")
         .select("region", "set_key", "text")
@@ -345,15 +401,20 @@ def jaccard_components(
         .mapInArrow(_join_components(words, percent), "a long, b long")
     )
     components = connected_components(verified).withColumnRenamed("node", "set_key")
-    labelled = described.join(components, "set_key", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component", "set_key").alias("component"),
-        F.when(F.col("set_key").isNull(), F.col("doc_id")).alias("alone"),
+
+    # only sets with copies or links have another component than the document's own id
+    linked = sets.select("set_key", "doc_id", "copies").join(components, "set_key", "left")
+    lowest = linked.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("lowest"))
+    shared = (
+        linked.where("copies > 1 OR component IS NOT NULL")
+        .join(lowest, "component", "left")
+        .select("set_key", F.coalesce("lowest", "doc_id").alias("component_id"))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     )
-    lowest = labelled.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return labelled.join(lowest, "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "alone").alias("component_id")
+    return (
+        described.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+        .join(shared, ["set_key", "salt"], "left")
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     )
 
 
