@@ -24,8 +24,8 @@ NGRAMS = (2, 3)
 BUCKET_BITS = 16
 #: Training texts per language; a larger labelled set is sampled by a hash of the id.
 TRAINING_ROWS = 5_000
-#: The most frequent languages that are learned; bounds the broadcast matrix (256 KB each).
-MAX_LANGUAGES = 200
+#: N-grams counted at once in a task.
+COUNTED_NGRAMS = 4_000_000
 
 
 @cache
@@ -78,16 +78,26 @@ class LanguageModel:
 
 
 def _count_ngrams(languages: list[str]):
+    number = {name: k for k, name in enumerate(languages)}
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        places, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays(
+            [places >> BUCKET_BITS, places & ((1 << BUCKET_BITS) - 1), n], ["row", "bucket", "n"]
+        )
+
     def run(batches):
-        counts = np.zeros((len(languages), 1 << BUCKET_BITS), np.int64)
+        held, size = [], 0
         for block in blocks(batches):
-            names = np.array(block.column("lang").to_pylist(), object)
+            rows = np.array([number[name] for name in block.column("lang").to_pylist()], np.int64)
             buckets, offsets = ngram_buckets([t or "" for t in block.column("text").to_pylist()])
-            per_ngram = np.repeat(names, np.diff(offsets))
-            for k, name in enumerate(languages):
-                counts[k] += np.bincount(buckets[per_ngram == name], minlength=counts.shape[1])
-        row, bucket = np.nonzero(counts)
-        yield pa.RecordBatch.from_arrays([row, bucket, counts[row, bucket]], ["row", "bucket", "n"])
+            held.append((np.repeat(rows, np.diff(offsets)) << BUCKET_BITS) + buckets)
+            size += len(buckets)
+            if size >= COUNTED_NGRAMS:
+                yield counted(held)
+                held, size = [], 0
+        if held:
+            yield counted(held)
 
     return run
 
@@ -96,16 +106,18 @@ def fit_languages(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> La
     """Learn the languages of ``lang`` from ``text``; rows without either are ignored.
 
     At most about ``training_rows`` texts of each language are read, chosen by a
-    hash of ``doc_id``. Without labelled rows, every text is undetermined.
+    hash of ``doc_id``. Without labelled rows, every text is undetermined. Every
+    value of ``lang`` is learned; each adds 256 KB to the matrix that is broadcast.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size")).orderBy(F.desc("size"), "lang")
-    found = {row["lang"]: row["size"] for row in sizes.limit(MAX_LANGUAGES).collect()}
+    found = dict(labelled.groupBy("lang").count().collect())
     languages = sorted(found)
     if not languages:
         return LanguageModel([], np.zeros((0, 1 << BUCKET_BITS), np.float32))
-    share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, training_rows / found[k]))])
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    parts = {k: min(1.0, training_rows / n) for k, n in found.items()}
+    thinned = F.create_map(*[F.lit(x) for k, part in parts.items() if part < 1 for x in (k, part)]) if min(parts.values()) < 1 else None
+    share = F.lit(1.0) if thinned is None else F.coalesce(thinned[F.col("lang")], F.lit(1.0))
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     counted = (
         sample.mapInArrow(_count_ngrams(languages), "row long, bucket long, n long")
         .groupBy("row", "bucket")
