@@ -13,11 +13,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velora.llm.text import NOT_ALNUM, blocks, hash_ngrams, hash_words, lower_ascii, text_bytes
+from velora.llm.text import NOT_ALNUM, blocks, free_names, hash_ngrams, hash_words, lower_ascii, text_bytes
 from velora.sources.tables import read_table
 
 SEED_WORDS = 3
@@ -25,6 +26,8 @@ SEED_WORDS = 3
 RARE_SHARE = 1e-4
 #: Neighbouring seeds of an item of which one is always kept, so that a copy of any part of the item has seeds.
 SEED_STRETCH = 2
+#: Items that may hold a seed which is no more than a common phrase, such as the opening of many questions.
+PHRASE_ITEMS = 20
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 #: Alignment score per word of the item from which a passage counts as a copy.
 LEAK_SCORE = 0.5
@@ -68,11 +71,22 @@ class Seeds:
         rarest = np.zeros(len(order), bool)
         rarest[order[:1]] = True
         rarest[order[1:]] = (item[1:] != item[:-1]) | (stretch[1:] != stretch[:-1])
-        keep = rarest | (documents <= limit)
+        keep = (rarest | (documents <= limit)) & ~self.phrases()
         self.item, self.position = self.item[keep], self.position[keep]
         self._sort(self.hashes[keep])
         return self
 
+    def phrases(self) -> np.ndarray:
+        """Seeds of many items, in items of which they make up less than half.
+
+        A passage that copies enough of such an item to count holds others of its seeds.
+        """
+        _, place, held_by = np.unique(self.hashes, return_inverse=True, return_counts=True)
+        common = held_by[place] > PHRASE_ITEMS
+        all_seeds = np.bincount(self.item, minlength=len(self.items))
+        common_seeds = np.bincount(self.item[common], minlength=len(self.items))
+        return common & (2 * common_seeds < all_seeds)[self.item]
+
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of words at which a seed starts, and the first row of that seed."""
         at, rows = [], []
@@ -164,7 +178,8 @@ def _leaks_of_block(seeds: Seeds, texts: pa.Array, least: float) -> list[list[di
     return best
 
 
-def _search_slice(docs: DataFrame, items: DataFrame, column: str, least: float) -> DataFrame:
+def _rare_seeds(docs: DataFrame, items: DataFrame, documents: int) -> Broadcast[Seeds]:
+    """The seeds of some items that a search of ``docs`` goes by."""
     table = items.toArrow().combine_chunks()
     texts = table.column("text").chunk(0) if table.num_rows else pa.array([], pa.string())
     seeds = Seeds(table.column("item_id").to_numpy(), texts, SEED_WORDS)
@@ -175,8 +190,10 @@ def _search_slice(docs: DataFrame, items: DataFrame, column: str, least: float)
     found[total.column("seed").to_numpy()] = total.column("n").to_numpy()
     # equal seeds of several items were counted at their first row
     found = found[np.searchsorted(seeds.hashes, seeds.hashes)]
-    held = context.broadcast(seeds.rare(found, RARE_SHARE * docs.count()))
+    return context.broadcast(seeds.rare(found, RARE_SHARE * documents))
+
 
+def _search(docs: DataFrame, held: Broadcast[Seeds], column: str, least: float) -> DataFrame:
     def run(batches):
         for block in blocks(batches):
             leaks = pa.array(_leaks_of_block(held.value, block.column("text"), least), pa_leaks)
@@ -203,9 +220,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAK_SCORE)
     )
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     slices = 1 + int(chars) // SLICE_CHARS
-    names = [f"_leaks_{k}" for k in range(slices)]
-    for k, name in enumerate(names):
-        docs = _search_slice(docs, items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k), name, least)
+    names, documents = free_names(docs, *[f"leaks_{k}" for k in range(slices)]), docs.count()
+    seeds = [
+        _rare_seeds(docs, items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k), documents) for k in range(slices)
+    ]
+    for name, held in zip(names, seeds):
+        docs = _search(docs, held, name, least)
     return docs.withColumn("leaks", reduce(F.concat, map(F.col, names))).drop(*names)
 
 
