@@ -237,12 +237,13 @@ def connect(sizes: np.ndarray, percent: int, common: Callable[[slice, np.ndarray
     return links
 
 
-def most_common(sketches: np.ndarray, sizes: np.ndarray) -> Callable[[slice, np.ndarray], np.ndarray]:
+def most_common(sketches: np.ndarray, sizes: np.ndarray, percent: int) -> Callable[[slice, np.ndarray], np.ndarray]:
     """Upper bounds of what sets share, from their counts by hash bucket.
 
     Two sets share no more in a bucket than the lower of their counts. Counts up
     to a few steps are compared by a matrix product over the steps; of what lies
-    above, the sets share the lower total at most.
+    above, the sets share the lower total at most. Pairs of large sets that this
+    leaves near each other are compared bucket by bucket.
     """
     steps = int(np.clip(2 * sizes.mean() / SKETCH_BUCKETS + 2, 2, 16))
     above = sizes - np.minimum(sketches, steps).sum(axis=1)
@@ -252,9 +253,15 @@ def most_common(sketches: np.ndarray, sizes: np.ndarray) -> Callable[[slice, np.
 
     def common(rows: slice, others: np.ndarray) -> np.ndarray:
         mine, out = unary(sketches[rows]), np.empty((rows.stop - rows.start, len(others)))
+        both = sizes[rows][:, None] + sizes[others]
         for low in range(0, len(others), 2048):
             part = others[low : low + 2048]
             out[:, low : low + 2048] = mine @ unary(sketches[part]).T + np.minimum(above[rows][:, None], above[part])
+        row, column = np.nonzero(((100 + percent) * out >= percent * both) & (np.minimum(above[rows][:, None], above[others]) > 0))
+        for low in range(0, len(row), 1 << 15):
+            r, c = row[low : low + (1 << 15)], column[low : low + (1 << 15)]
+            apart = np.abs(sketches[rows][r].astype(np.int16) - sketches[others[c]]).sum(axis=1)
+            out[r, c] = np.minimum(out[r, c], (both[r, c] - apart) / 2)
         return out
 
     return common
@@ -270,7 +277,7 @@ def _compare_sketches(percent: int):
             key, n = key[order], n[order]
             joined = b"".join(group.column("sketch").to_pylist())
             sketch = np.frombuffer(joined, np.uint8).reshape(-1, SKETCH_BUCKETS)[order]
-            links = np.array(connect(n, percent, most_common(sketch, n)), np.int64).reshape(-1, 2)
+            links = np.array(connect(n, percent, most_common(sketch, n, percent)), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([key[links[:, 0]], key[links[:, 1]]], ["a", "b"])
 
     return run
