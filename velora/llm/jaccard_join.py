@@ -14,13 +14,15 @@ it twice, each time without losing a linked pair:
    boundary document is copied to a neighbouring region. Regions are divided
    again until they are small, then compared exactly.
 
-Equal sets are compared once. Regions and components too large for one task are
-cut into blocks, and every pair of blocks is joined. Frequencies only order the
+Equal sets are compared once. A component too large for one task is divided by
+set size first, since linked sets are of like size. Regions and parts that are
+still too large are cut into blocks, and every pair of blocks is joined. Frequencies only order the
 pivots: they change the speed, never the result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -340,6 +342,20 @@ class Region:
         return links
 
 
+def size_classes(percent: int) -> Column:
+    """The classes of set sizes in which a set of ``n`` shingles meets every set that it can link with.
+
+    Linked sets differ in size by a bounded factor. A class spans that factor to
+    the fourth, so that most sets belong to one class only.
+    """
+    factor = 100 / percent
+
+    def number(size: Column) -> Column:
+        return F.floor(F.log(size) / (4 * math.log(factor) + 1e-6)).cast("int")
+
+    return F.array_distinct(F.array(number(F.col("n")), number(F.col("n") * factor * (1 + 1e-9))))
+
+
 def _join_components(words: int, percent: int):
     def run(batches):
         for group in sorted_groups(batches, "region"):
@@ -398,8 +414,12 @@ def jaccard_components(
     candidates = connected_components(links).withColumnsRenamed({"node": "set_key", "component": "candidate"})
 
     members = sets.select("set_key", "doc_id", "n").join(candidates, "set_key")
-    pieces = members.groupBy("candidate").agg(F.ceil(F.sum("n") / COMPONENT_SHINGLES).alias("pieces"))
-    placed = members.join(pieces, "candidate").select("doc_id", "set_key", block_pairs("candidate").alias("region"))
+    totals = members.groupBy("candidate").agg(F.sum("n").alias("total"))
+    groups = members.join(totals, "candidate").withColumn(
+        "part", F.explode(F.when(F.col("total") <= COMPONENT_SHINGLES, F.array(F.lit(-1))).otherwise(size_classes(percent)))
+    ).withColumn("part", F.xxhash64("candidate", "part"))
+    pieces = groups.groupBy("part").agg(F.ceil(F.sum("n") / COMPONENT_SHINGLES).alias("pieces"))
+    placed = groups.join(pieces, "part").select("doc_id", "set_key", block_pairs("part").alias("region"))
     verified = (
         docs.join(placed, "doc_id")
         .select("region", "set_key", "text")
