@@ -38,12 +38,13 @@ from velora.sources.workspace import ensure_checkpoint_dir
 
 #: Shingles whose frequency is known when pivots are ranked; bounds what is broadcast (16 bytes each).
 FREQUENT_SHINGLES = 1 << 18
-#: Hash buckets of a set's sketch. Two sets differ by the difference of their counts at least.
-SKETCH_BUCKETS = 256
+#: Hash buckets of a set's sketch, by the shingles from which on a set has so many. Two sets differ by the
+#: difference of their counts at least; counts of many shingles in few buckets would hardly part any sets.
+SKETCH_BUCKETS = {0: 256, 1_500: 1_024, 6_000: 4_096}
 #: Sets in one block of a shingle region; larger regions are compared block by block.
 REGION_SETS = 20_000
 #: Shingles in one block of a component; larger components are joined block by block.
-COMPONENT_SHINGLES = 1_000_000
+COMPONENT_SHINGLES = 2_000_000
 #: Sets that are compared with all others at once.
 TILE = 32
 #: Parts of a group of equal sets when its documents get their component.
@@ -71,8 +72,9 @@ def _set_key(shingles: np.ndarray) -> int:
 
 
 def _sketch(shingles: np.ndarray) -> bytes:
-    counts = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=SKETCH_BUCKETS)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+    buckets = max(b for least, b in SKETCH_BUCKETS.items() if least <= len(shingles))
+    place = shingles >> np.uint64(65 - buckets.bit_length())
+    return np.minimum(np.bincount(place.astype(np.int64), minlength=buckets), 255).astype(np.uint8).tobytes()
 
 
 def _describe_sets(words: int):
@@ -239,34 +241,60 @@ def connect(sizes: np.ndarray, percent: int, common: Callable[[slice, np.ndarray
     return links
 
 
-def most_common(sketches: np.ndarray, sizes: np.ndarray, percent: int) -> Callable[[slice, np.ndarray], np.ndarray]:
-    """Upper bounds of what sets share, from their counts by hash bucket.
-
-    Two sets share no more in a bucket than the lower of their counts. Counts up
-    to a few steps are compared by a matrix product over the steps; of what lies
-    above, the sets share the lower total at most. Pairs of large sets that this
-    leaves near each other are compared bucket by bucket.
-    """
-    steps = int(np.clip(2 * sizes.mean() / SKETCH_BUCKETS + 2, 2, 16))
-    above = sizes - np.minimum(sketches, steps).sum(axis=1)
-
-    def unary(part: np.ndarray) -> np.ndarray:
-        return np.concatenate([part >= step for step in range(1, steps + 1)], axis=1).astype(np.float32)
-
-    def common(rows: slice, others: np.ndarray) -> np.ndarray:
-        mine, out = unary(sketches[rows]), np.empty((rows.stop - rows.start, len(others)))
-        both = sizes[rows][:, None] + sizes[others]
-        for low in range(0, len(others), 2048):
-            part = others[low : low + 2048]
-            out[:, low : low + 2048] = mine @ unary(sketches[part]).T + np.minimum(above[rows][:, None], above[part])
-        row, column = np.nonzero(((100 + percent) * out >= percent * both) & (np.minimum(above[rows][:, None], above[others]) > 0))
-        for low in range(0, len(row), 1 << 15):
-            r, c = row[low : low + (1 << 15)], column[low : low + (1 << 15)]
-            apart = np.abs(sketches[rows][r].astype(np.int16) - sketches[others[c]]).sum(axis=1)
-            out[r, c] = np.minimum(out[r, c], (both[r, c] - apart) / 2)
+class Sketches:
+    """The sketches of a region's sets, which ascend by size."""
+
+    def __init__(self, sketches: list[bytes], sizes: np.ndarray, percent: int) -> None:
+        self.sizes, self.percent = sizes, percent
+        self.buckets = np.array([len(s) for s in sketches], np.int64)
+        self.place = np.zeros(len(sketches), np.int64)
+        self.tables = {}
+        for buckets in np.unique(self.buckets).tolist():
+            here = np.flatnonzero(self.buckets == buckets)
+            self.place[here] = np.arange(len(here))
+            self.tables[buckets] = np.frombuffer(b"".join(sketches[k] for k in here), np.uint8).reshape(-1, buckets)
+
+    def counts(self, sets: np.ndarray, buckets: int) -> np.ndarray:
+        """The counts of some sets in ``buckets`` buckets; finer sketches are added up."""
+        out = np.empty((len(sets), buckets), np.uint8)
+        for own, table in self.tables.items():
+            here = self.buckets[sets] == own
+            if here.any():
+                part = table[self.place[sets[here]]]
+                if own > buckets:
+                    part = np.minimum(part.reshape(len(part), buckets, -1).sum(axis=2, dtype=np.uint16), 255)
+                out[here] = part
         return out
 
-    return common
+    def most_common(self, rows: slice, others: np.ndarray) -> np.ndarray:
+        """Upper bounds of what some sets share with others that are no smaller.
+
+        Two sets share no more in a bucket than the lower of their counts. Counts
+        up to a few steps are compared by a matrix product over the steps; of what
+        lies above, the sets share the lower total at most. Pairs that this leaves
+        near each other are compared bucket by bucket.
+        """
+        buckets, sizes = int(self.buckets[rows.start]), self.sizes[rows][:, None]
+        steps = int(np.clip(2 * sizes.mean() / buckets + 2, 2, 16))
+
+        def unary(counts: np.ndarray) -> np.ndarray:
+            return np.concatenate([counts >= step for step in range(1, steps + 1)], axis=1).astype(np.float32)
+
+        mine, out = self.counts(np.arange(rows.start, rows.stop), buckets), np.empty((len(sizes), len(others)))
+        my_steps, above = unary(mine), sizes - np.minimum(mine, steps).sum(axis=1, keepdims=True)
+        width = max(64, (1 << 22) // (buckets * steps))
+        for low in range(0, len(others), width):
+            part = others[low : low + width]
+            counts = self.counts(part, buckets)
+            over = np.minimum(above, self.sizes[part] - np.minimum(counts, steps).sum(axis=1))
+            common, both = my_steps @ unary(counts).T + over, sizes + self.sizes[part]
+            row, column = np.nonzero(((100 + self.percent) * common >= self.percent * both) & (over > 0))
+            for first in range(0, len(row), width):
+                r, c = row[first : first + width], column[first : first + width]
+                apart = np.abs(mine[r].astype(np.int16) - counts[c]).sum(axis=1)
+                common[r, c] = np.minimum(common[r, c], (both[r, c] - apart) / 2)
+            out[:, low : low + width] = common
+        return out
 
 
 def _compare_sketches(percent: int):
@@ -277,9 +305,9 @@ def _compare_sketches(percent: int):
             key, n = (group.column(c).to_numpy() for c in ("set_key", "n"))
             order = np.argsort(n, kind="stable")
             key, n = key[order], n[order]
-            joined = b"".join(group.column("sketch").to_pylist())
-            sketch = np.frombuffer(joined, np.uint8).reshape(-1, SKETCH_BUCKETS)[order]
-            links = np.array(connect(n, percent, most_common(sketch, n, percent)), np.int64).reshape(-1, 2)
+            held = group.column("sketch").to_pylist()
+            sketches = Sketches([held[k] for k in order], n, percent)
+            links = np.array(connect(n, percent, sketches.most_common), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([key[links[:, 0]], key[links[:, 1]]], ["a", "b"])
 
     return run
