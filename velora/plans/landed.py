@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velora.functions.rules import EVENT_FIELDS, sale_date, sale_time
-from velora.operators import aggregates, cleaning, dependencies, files, graph, history, profiling, reports, vehicles
+from velora.operators import aggregates, bursts, cleaning, dependencies, files, graph, history, profiling, reports, vehicles
 from velora.sources import bronze
 from velora.sources.layers import write_layer
 from velora.sources.tables import landed_files, read_table
@@ -128,6 +128,11 @@ def vin_typo_groups(spark: SparkSession, root: str) -> DataFrame:
     return vehicles.similar_ids(events(spark, root))
 
 
+def resend_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts in which the same vehicle landed again and again."""
+    return bursts.resend_bursts(events(spark, root))
+
+
 def vehicle_set_sketches(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Store one summary of the landed vehicles per model and month, and estimate
     from these how many vehicles each model's months share."""

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from velora.operators import aggregates, profiling, reports
+from velora.operators import aggregates, profiling, reports, series
 from velora.schemas import GOLD, SILVER
 from velora.sources.tables import read_table, table_path
 from velora.sources.workspace import path_exists
@@ -46,6 +46,11 @@ def daily_model_revenue(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.daily_model_revenue(ledger(spark, root))
 
 
+def revenue_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of days on which a model's daily revenue kept one level."""
+    return series.revenue_segments(daily_model_revenue(spark, root))
+
+
 def electric_share_by_country(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.electric_share_by_country(ledger(spark, root))
 
