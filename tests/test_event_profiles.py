@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from velora.operators import vehicles
 from velora.operators.cleaning import passing_rows
+from velora.operators import dependencies
 from velora.operators.dependencies import column_dependencies
 from velora.operators.files import other_field_counts
 from velora.plans import flows
@@ -53,6 +54,17 @@ def test_dependencies_match_brute_force(spark):
     assert column_dependencies(table.limit(0), names).count() == 0
 
 
+def test_few_sets_are_counted_row_by_row(spark, monkeypatch):
+    counted = []
+    count = dependencies.violations
+    monkeypatch.setattr(dependencies, "violations", lambda rows, pairs, *more: counted.extend(pairs) or count(rows, pairs, *more))
+    pick = random.Random(5)
+    rows = [(k, *(pick.randrange(n) for n in (5, 4, 3, 2, 3))) for k in range(3000)]
+    got = column_dependencies(spark.createDataFrame(rows, "id int, a int, b int, c int, d int, e int"), tuple("id a b c d e".split()))
+    assert {(r.determinant, r.dependent) for r in got.collect()} >= {("id", x) for x in "abcde"}
+    assert len(counted) < 40  # of the 111 pairs of a field and a set that doesn't hold the id
+
+
 def one_step_apart(x: str, y: str) -> bool:
     if len(x) == len(y):
         return sum(a != b for a, b in zip(x, y)) == 1
