@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from velora.operators import vehicles
 from velora.operators.cleaning import passing_rows
-from velora.operators import dependencies
+from velora.operators import dependencies, vehicles
 from velora.operators.dependencies import column_dependencies
 from velora.operators.files import other_field_counts
 from velora.plans import flows
@@ -159,3 +159,9 @@ def test_a_writer_deletes_only_its_own_old_versions(spark, scratch):
     commits = [writer.write(spark.range(k)) for k in range(4)]
     kept = [c for c in [first, *commits] if spark._jvm.java.io.File(f"{root}/{c['version']}").exists()]
     assert kept == [first, *commits[-2:]]
+
+
+def test_id_comparison_takes_more_tasks_for_more_events(spark, monkeypatch):
+    monkeypatch.setattr(vehicles, "EVENTS_PER_TASK", 10)
+    pairs = vehicles.similar_ids(spark.range(100).selectExpr("concat('V', id) AS vin_number"))
+    assert ", 11), REPARTITION_BY_NUM" in pairs._jdf.queryExecution().toString()

@@ -9,6 +9,8 @@ from velora.functions.rules import non_blank
 
 #: Base-2 logarithm of the hashes that a summary holds at most; the error of an estimate falls with its root.
 SKETCH_SIZE = 16
+#: Events whose ids a task compares at most (about), so that its memory doesn't grow with the table.
+EVENTS_PER_TASK = 100_000
 
 
 def _without(position: str) -> Column:
@@ -24,14 +26,16 @@ def similar_ids(events: DataFrame) -> DataFrame:
     other pairs are compared.
     """
     ids = events.where(non_blank("vin_number")).groupBy("vin_number").agg(F.count(F.lit(1)).alias("vin_rows"))
-    left = ids.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("vin_number")))).withColumn(
+    tasks = 1 + events.count() // EVENTS_PER_TASK
+    shortened = ids.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("vin_number")))).withColumn(
         "rest", _without("position")
     )
+    left = shortened.repartition(tasks, "position", "rest")
     other = ids.select(F.col("vin_number").alias("similar_vin"), F.col("vin_rows").alias("similar_rows"))
     replaced = left.join(
         left.withColumnsRenamed({"vin_number": "similar_vin", "vin_rows": "similar_rows"}), ["position", "rest"]
     ).where("vin_number < similar_vin")
-    deleted = left.drop("position").distinct().join(other, F.col("rest") == F.col("similar_vin"))
+    deleted = shortened.drop("position").repartition(tasks, "rest").distinct().join(other, F.col("rest") == F.col("similar_vin"))
     columns = ["vin_number", "similar_vin", "vin_rows", "similar_rows"]
     swapped = F.col("vin_number") > F.col("similar_vin")
     ordered = deleted.select(
