@@ -15,7 +15,6 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from velora.operators import vehicles
 from velora.operators.cleaning import passing_rows
 from velora.operators import dependencies, vehicles
 from velora.operators.dependencies import column_dependencies
