@@ -47,6 +47,8 @@ REGION_SETS = 20_000
 COMPONENT_SHINGLES = 2_000_000
 #: Sets that are compared with all others at once.
 TILE = 32
+#: Bits of the filter that keeps texts without candidates out of the shuffle; bounds what is broadcast (8 MiB).
+FILTER_BITS = 1 << 26
 #: Parts of a group of equal sets when its documents get their component.
 SALTS = 16
 #: Documents of a region that are compared directly.
@@ -370,6 +372,19 @@ class Region:
         return links
 
 
+def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is among ``ids``, and a few others whose hashed ids agree with one.
+
+    Only a bitmap of the hashed ids is sent to the documents, which stay where they are.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    piece, bit = F.shiftright(place, 15).alias("piece"), place.bitwiseAND(F.lit((1 << 15) - 1))
+    bitmaps = ids.groupBy(piece).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    held = F.expr("getbit(int(conv(hex(substring(bits, int(bit div 8) + 1, 1)), 16, 10)), int(bit % 8)) = 1")
+    placed = docs.select("*", piece, bit.alias("bit"))
+    return placed.join(F.broadcast(bitmaps), (placed["piece"] == bitmaps["piece"]) & held, "left_semi").select(docs.columns)
+
+
 def size_classes(percent: int) -> Column:
     """The classes of set sizes in which a set of ``n`` shingles meets every set that it can link with.
 
@@ -449,7 +464,7 @@ def jaccard_components(
     pieces = groups.groupBy("part").agg(F.ceil(F.sum("n") / COMPONENT_SHINGLES).alias("pieces"))
     placed = groups.join(pieces, "part").select("doc_id", "set_key", block_pairs("part").alias("region"))
     verified = (
-        docs.join(placed, "doc_id")
+        among(docs, members).join(placed, "doc_id")
         .select("region", "set_key", "text")
         .repartition("region")
         .sortWithinPartitions("region")
